@@ -1,0 +1,33 @@
+"""Joins against small lookup tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables at or below this many rows are shipped to every task.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def fits_broadcast(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``small`` has at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when
+    the table turns out to be large.
+    """
+    return small.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on: str | Sequence[str], how: str = "left",
+                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a lookup table onto a large table.
+
+    The lookup side is broadcast (no shuffle of the large side) only when its
+    row count is proven to be within ``max_rows``; otherwise the join is left
+    to the planner, which shuffles both sides on the key and lets adaptive
+    execution split skewed partitions.
+    """
+    side = F.broadcast(small) if fits_broadcast(small, max_rows) else small
+    return big.join(side, on=on, how=how)
