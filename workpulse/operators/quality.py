@@ -91,7 +91,12 @@ CHECK_TEXT = {
 }
 
 CHECK_ORDER = tuple(CHECK_TEXT)
-ROW_CHECKS = tuple(row_rules())
+# Checks that are row rules of the typed layer, in report order.
+ROW_CHECKS = (
+    "dq_required_fields", "dq_attrition_domain", "dq_overtime_domain", "dq_survey_range",
+    "dq_performance_domain", "dq_non_negative", "dq_tenure_within_career",
+    "dq_durations_within_tenure", "dq_constant_fields",
+)
 
 
 def expected_totals(files: DataFrame) -> DataFrame:
