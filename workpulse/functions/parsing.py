@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optional sign and ASCII digits, with control characters and spaces
-# (code points up to U+0020) allowed around them.
-_INTEGER_TEXT = r"^[\x00-\x20]*([+-]?[0-9]+)[\x00-\x20]*$"
+# DEL (U+007F): Spark's string-to-integer cast also strips it around the
+# digits, which the parsing rule does not allow.
+_DEL = "\u007f"
 
 
 def strict_int(text: Column | str) -> Column:
@@ -20,7 +20,10 @@ def strict_int(text: Column | str) -> Column:
     mode says.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract(col, _INTEGER_TEXT, 1).try_cast("int")
+    # Spark's cast strips code points up to U+0020 and DEL around the text and
+    # accepts exactly an optional sign and ASCII digits within 32 bits; ruling
+    # out DEL leaves precisely this rule, with no regular expression per value.
+    return F.when(~col.contains(_DEL), col.try_cast("int"))
 
 
 def trim_spaces(text: Column | str) -> Column:

@@ -41,6 +41,35 @@ def stack_dimensions(df: DataFrame, dimensions: Sequence[tuple[str, str]],
     return df.select(*keep, F.inline(pairs))
 
 
+def _tagger(name: str):
+    """Element function pairing a category with its dimension name (one argument only:
+    a two-argument function would receive the element index)."""
+    def tag(s):
+        return F.struct(F.lit(name).alias("dimension"), s["c"].alias("category"))
+    return tag
+
+
+def distinct_per_category(df: DataFrame, dimensions: Sequence[tuple[str, str]],
+                          within: Sequence[str] = (), key: str = hr.KEY) -> DataFrame:
+    """Exact distinct non-NULL keys per (within..., dimension, category).
+
+    Rows are first reduced per key: one row per (within..., key) with the set
+    of categories the key takes in each dimension (partial sets merge
+    map-side, so a key with very many rows is no hot spot).  That is one
+    shuffle of about one narrow row per employee instead of one per employee
+    and dimension.  Each key then contributes 1 to every category in its sets,
+    counted with map-side partial sums.
+    """
+    within = list(within)
+    sets = [F.collect_set(F.struct(F.col(column).cast("string").alias("c"))).alias(f"_s{i}")
+            for i, (_, column) in enumerate(dimensions)]
+    per_key = df.filter(F.col(key).isNotNull()).groupBy(*within, key).agg(*sets)
+    pairs = F.concat(*[F.transform(F.col(f"_s{i}"), _tagger(name))
+                       for i, (name, _) in enumerate(dimensions)])
+    return (per_key.select(*within, F.inline(pairs))
+            .groupBy(*within, "dimension", "category").agg(F.count(F.lit(1)).alias("headcount")))
+
+
 def segment_lift(gold: DataFrame, dimensions: Sequence[tuple[str, str]] = hr.DIMENSIONS,
                  within: Sequence[str] = (), baseline_name: str = "company_attrition_rate",
                  means: Sequence[tuple[str, str]] = DRIVER_MEANS) -> DataFrame:
@@ -50,26 +79,38 @@ def segment_lift(gold: DataFrame, dimensions: Sequence[tuple[str, str]] = hr.DIM
     ``attrition_flag``; attrition_rate is its mean over rows.  The baseline is
     the mean over all rows (of the ``within`` group, when given); lift is
     rate ÷ baseline, NULL when the baseline is 0.  Unrounded.
+
+    Row statistics come from the stacked rows with map-side partial sums
+    (a shuffle of one small record per category and partition); headcounts
+    from :func:`distinct_per_category`; the two small results are joined on
+    (within..., dimension, category), NULL category matching NULL.
     """
     within = list(within)
-    keep = [*within, hr.KEY, "attrition_flag", *{c for _, c in means}]
+    keep = [*within, "attrition_flag", *{c for _, c in means}]
     stacked = stack_dimensions(gold, dimensions, keep)
-    out = A.summarize(stacked, [*within, "dimension", "category"], [
-        A.distinct("headcount"),
+    stats = A.summarize(stacked, [*within, "dimension", "category"], [
         A.total("attritions", "attrition_flag"),
         A.rows("_rows"),
         *[A.mean(name, column) for name, column in means],
     ])
+    heads = distinct_per_category(gold, dimensions, within).select(
+        *[F.col(c).alias(f"_h_{c}") for c in (*within, "dimension", "category")], "headcount")
+    cond = F.col("dimension") == F.col("_h_dimension")
+    cond = cond & F.col("category").eqNullSafe(F.col("_h_category"))
+    for c in within:
+        cond = cond & (F.col(c) == F.col(f"_h_{c}"))
+    joined = stats.join(heads, cond, "left").withColumn(
+        "headcount", F.coalesce(F.col("headcount"), F.lit(0)).cast("long"))
     whole = Window.partitionBy(*within, "dimension")
     baseline = F.try_divide(F.sum("attritions").over(whole).cast("double"), F.sum("_rows").over(whole))
-    return out.select(
+    rated = joined.select(
         *within, "dimension", "category", "headcount", "attritions",
         F.try_divide(F.col("attritions").cast("double"), F.col("_rows")).alias("attrition_rate"),
         baseline.alias(baseline_name),
         *[name for name, _ in means],
-    ).select(
-        *within, "dimension", "category", "headcount", "attritions", "attrition_rate",
-        baseline_name,
+    )
+    return rated.select(
+        *within, "dimension", "category", "headcount", "attritions", "attrition_rate", baseline_name,
         F.try_divide(F.col("attrition_rate"), F.col(baseline_name)).alias("attrition_lift"),
         *[name for name, _ in means],
     )

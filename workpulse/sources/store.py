@@ -18,7 +18,7 @@ import datetime as _dt
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
@@ -43,6 +43,7 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log: list | None = None
 
     @property
     def commit_log(self) -> str:
@@ -58,6 +59,8 @@ class LayerStore:
         row = [(layer, version, path, now)]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").json(self.commit_log))
+        if self._log is not None:
+            self._log.append(Row(layer=layer, version=version, path=path, committed_at=now))
 
     def write(self, df: DataFrame, layer: str, version: str | None = None,
               partition_by: tuple[str, ...] = ()) -> str:
@@ -75,13 +78,19 @@ class LayerStore:
         """Mark every layer written under ``version`` as the current consistent set."""
         self._record(PUBLISHED, version, "")
 
-    def commits(self) -> list:
-        """The commit log, oldest first (a handful of metadata rows)."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_log)
-            return sorted(log.collect(), key=lambda r: (r.committed_at, r.version))
-        except AnalysisException:
-            return []
+    def commits(self, refresh: bool = False) -> list:
+        """The commit log, oldest first (a handful of metadata rows).
+
+        Read once per store object and then kept up to date with this
+        object's own commits; pass ``refresh`` to see other writers' commits.
+        """
+        if self._log is None or refresh:
+            try:
+                log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commit_log)
+                self._log = sorted(log.collect(), key=lambda r: (r.committed_at, r.version))
+            except AnalysisException:
+                self._log = []
+        return self._log
 
     def is_committed(self, layer: str, version: str) -> bool:
         return any(r.layer == layer and r.version == version for r in self.commits())

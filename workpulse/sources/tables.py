@@ -15,8 +15,25 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it has fewer partitions than the cluster has cores.
+
+    A large table stored as few, large row groups scans as a handful of
+    tasks, and every stage up to the first shuffle (typing, enrichment,
+    partial aggregation, layer writes) inherits that.  Round-robin
+    repartitioning right after the scan restores parallelism; Catalyst still
+    prunes columns below it.  Tables with at least one split per core, which
+    is every large table on a real cluster, are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def extract_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_table(spark, source_dir, EXTRACT_ROWS)
+    """The delivered extract lines, spread over the cluster (see :func:`spread`)."""
+    return spread(read_table(spark, source_dir, EXTRACT_ROWS))
 
 
 def extract_files(spark: SparkSession, source_dir: str) -> DataFrame:
