@@ -93,10 +93,14 @@ class LayerStore:
         return self._log
 
     def is_committed(self, layer: str, version: str) -> bool:
-        return any(r.layer == layer and r.version == version for r in self.commits())
+        """True when ``version`` of ``layer`` is committed (re-reading the log once on a miss)."""
+        def found() -> bool:
+            return any(r.layer == layer and r.version == version for r in self.commits())
+        return found() or (self.commits(refresh=True) is not None and found())
 
     def latest_version(self, layer: str) -> str | None:
-        versions = [r.version for r in self.commits() if r.layer == layer]
+        """Latest committed version of ``layer``, as the log stands now."""
+        versions = [r.version for r in self.commits(refresh=True) if r.layer == layer]
         return versions[-1] if versions else None
 
     def published_version(self) -> str | None:
