@@ -339,7 +339,7 @@ def end_to_end_refresh(spark, source_dir, expected_rows=None, expected_leavers=N
 def current_employees_upsert(spark, source_dir):
     """Merge all delivered versions into the stored current-employee table; returns it."""
     store = layer_store(spark, source_dir)
-    batch = versions.with_delivery(typed_layer(spark, source_dir, lineage=True).drop("loaded_at"),
+    batch = versions.with_delivery(typed_layer(spark, source_dir),
                                    tables.extract_files(spark, source_dir))
     previous = store.read("current_employees") if store.latest_version("current_employees") else None
     merged = versions.merge_current(previous, batch)
