@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from workpulse import hr
 from workpulse.operators import ingest, quarantine
-from workpulse.plans.refresh import EXPORTS, Refresh
+from workpulse.plans.refresh import EXPORTS, Refresh, latest_export_dir
 from workpulse.sources import tables
 from workpulse.sources.export import read_export
 from workpulse.sources.store import LayerStore
@@ -59,6 +59,6 @@ def test_passing_refresh_exports_and_resumes(spark, small_dir):
         stored = store.read(layer, resumed.version)
         if layer == "gold":
             stored = stored.drop(*hr.EXPORT_DROPPED)
-        back = read_export(spark, f"{root}/exports", name, stored.schema)
+        back = read_export(spark, latest_export_dir(f"{root}/exports"), name, stored.schema)
         assert back.count() == stored.count()
     assert store.read("executive_kpis", resumed.version).count() == 1

@@ -75,8 +75,8 @@ def test_export_round_trip(spark, folder):
     back = sorted(read_export(spark, folder, "round_trip", df.schema).collect(), key=lambda r: str(r.c))
     assert [tuple(r) for r in back] == [("a, b", 'say "hi"', "1. 25–34", " padded ", 1),
                                         (None, None, "x", "y", None)]
-    export_csv(df.limit(1), folder, "round_trip")
-    assert read_export(spark, folder, "round_trip", df.schema).count() == 1
+    with pytest.raises(AnalysisException):   # an export folder is never overwritten
+        export_csv(df.limit(1), folder, "round_trip")
     with pytest.raises(ValueError):
         export_csv(df, folder, "Bad-Name")
 
@@ -89,7 +89,7 @@ def test_store_versions_commit_and_publish(spark, folder):
     v2 = store.write(spark.range(5), "raw", "v2")
     assert store.read("raw").count() == 5 and store.read("raw", v1).count() == 3
     # A directory written without a commit is never read.
-    spark.range(7).write.parquet(store.version_path("raw", "v3"))
+    spark.range(7).write.parquet(f"{store.version_path('raw', 'v3')}/attempt=stopped")
     assert store.read("raw").count() == 5
     with pytest.raises(LookupError):
         store.read("raw", "v3")

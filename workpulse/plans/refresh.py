@@ -23,7 +23,7 @@ from workpulse import hr
 from workpulse.operators import analyses, drivers, features, ingest, quality, summaries
 from workpulse.sources import tables
 from workpulse.sources.export import export_csv, read_export
-from workpulse.sources.store import LayerStore
+from workpulse.sources.store import LayerStore, new_version
 
 # Export name -> stored layer it comes from.
 EXPORTS = (
@@ -154,12 +154,28 @@ def gated_export(spark: SparkSession, store: LayerStore, export_dir: str,
     except LookupError as err:
         raise quality.QualityGateFailed(f"no stored quality report: {err}") from None
     quality.require_pass(report)
+    run_dir = latest_export_dir(export_dir, new=True)
     manifest = []
     for name, layer in EXPORTS:
         df = store.read(layer, version)
         if layer == "gold":
             df = df.drop(*hr.EXPORT_DROPPED)
-        export_csv(df, export_dir, name, single_file=(layer != "gold"))
-        written = read_export(spark, export_dir, name, df.schema).count()
+        export_csv(df, run_dir, name, single_file=(layer != "gold"))
+        written = read_export(spark, run_dir, name, df.schema).count()
         manifest.append((name, written))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
+
+
+def latest_export_dir(export_dir: str, new: bool = False) -> str:
+    """The folder of the newest export run (``run=<UTC time>``), or a fresh one with ``new``.
+
+    Run folders sort by time, so the newest one holds the current export of
+    every name; earlier runs stay untouched.
+    """
+    if new:
+        return f"{export_dir.rstrip('/')}/run={new_version()}"
+    import os
+    runs = sorted(d for d in os.listdir(export_dir) if d.startswith("run=")) if os.path.isdir(export_dir) else []
+    if not runs:
+        raise LookupError(f"no export run in {export_dir}")
+    return f"{export_dir.rstrip('/')}/{runs[-1]}"

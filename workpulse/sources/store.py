@@ -1,10 +1,10 @@
 """Versioned layer store: Parquet layers under one root with an append-only commit log.
 
-Each write lands in a directory of its own (``<root>/<layer>/version=<v>``)
-and only then is recorded in the commit log (``<root>/_commits``).  Readers
-resolve a layer through the log, so a write that was stopped half way is
-never seen, and a re-run of the same version simply rewrites its own
-directory.  A refresh run records a final ``published`` entry; the layers of
+Each write lands in a fresh directory of its own
+(``<root>/<layer>/version=<v>/attempt=<id>``) and only then is recorded in
+the commit log (``<root>/_commits``).  Readers resolve a layer through the
+log, so a write that was stopped half way is never seen, and a re-run of the
+same version writes a new attempt instead of removing anything.  A refresh run records a final ``published`` entry; the layers of
 the latest published run are the current, mutually consistent set.
 
 The root should be a shared folder (for example the session's checkpoint
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -66,8 +67,10 @@ class LayerStore:
               partition_by: tuple[str, ...] = ()) -> str:
         """Store ``df`` as a new version of ``layer`` (data and schema), then commit it."""
         version = version or new_version()
-        path = self.version_path(layer, version)
-        writer = df.write.mode("overwrite")
+        # Every attempt writes a folder of its own; the log records which one
+        # is committed, so an attempt stopped half way is never read or removed.
+        path = f"{self.version_path(layer, version)}/attempt={uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -114,7 +117,8 @@ class LayerStore:
                 raise LookupError(f"no committed version of layer {layer!r} in {self.root}")
         elif not self.is_committed(layer, version):
             raise LookupError(f"version {version!r} of layer {layer!r} is not committed")
-        return self.spark.read.parquet(self.version_path(layer, version))
+        path = [r.path for r in self.commits() if r.layer == layer and r.version == version][-1]
+        return self.spark.read.parquet(path)
 
     def read_current(self, layer: str) -> DataFrame:
         """Read ``layer`` from the latest published run, never a half-finished one."""
