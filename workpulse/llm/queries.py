@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.llm import mixing, near_duplicates, token_files
+from workpulse.llm import decontamination, language_id, mixing, near_duplicates, token_files
 from workpulse.llm.storage import fresh_path
 
 
@@ -39,3 +39,20 @@ def token_file_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     ids = F.col("ids")
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", (F.octet_length(ids) / 4).cast("long").alias("n_tokens"), F.crc32(ids).alias("ids_crc32"))
+
+
+def languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of the documents, by a hash of their id, is never learned from."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    found = language_id.predictor(docs.where(~F.col("held_out")).select("text", "lang"))
+    return docs.select("doc_id", "held_out", found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of each document that lie in passages of benchmark items, and a digest of these items."""
+    found = decontamination.contamination(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
