@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.llm import decontamination, language_id, mixing, near_duplicates, token_files
+from workpulse.llm import (decontamination, edit_fingerprint, language_id, link_trust, mixing, near_duplicates,
+                           personal_data, sharding, token_files)
 from workpulse.llm.storage import fresh_path
 
 
@@ -56,3 +57,34 @@ def benchmark_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block each page's url: by rule, else by what links between hosts say about its host."""
+    return link_trust.judge(table(spark, source_dir, "pages"), URL_RULES)
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of the exact finds, and all spans."""
+    found = personal_data.find_personal_data(table(spark, source_dir, "documents"))
+    count = lambda kind: F.size(F.filter("exact", lambda s: s.startswith(f"{kind}:"))).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS),
+                        F.sha2(F.array_join("exact", ","), 256).alias("base_sha256"),
+                        F.array_join(F.concat("exact", "added"), ",").alias("spans"))
+
+
+def even_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Place of each document in 16 shards of nearly equal bytes."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return sharding.shard(docs, shards=16).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                                                  F.lit(None).cast("int").alias("grown_shard"))
+
+
+def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of each document, and its likeness to an edited version and to the next document."""
+    found = edit_fingerprint.edit_probe(table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
+                        "near_edited", "near_next")
