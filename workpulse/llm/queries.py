@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workpulse.llm import (decontamination, edit_fingerprint, language_id, link_trust, mixing, near_duplicates,
-                           personal_data, sharding, token_files)
+                           personal_data, repeated_passages, sharding, token_files)
 from workpulse.llm.storage import fresh_path
 
 
@@ -88,3 +88,9 @@ def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     found = edit_fingerprint.edit_probe(table(spark, source_dir, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
                         "near_edited", "near_next")
+
+
+def text_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte passages that occur elsewhere, as counts and a digest."""
+    found = repeated_passages.remove_repeats(table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
