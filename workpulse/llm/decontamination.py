@@ -21,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from workpulse.llm.columns import restored, set_aside
 from workpulse.llm.storage import stored
 
 WINDOW = 10
 #: Text bytes of benchmark items that are sent to the executors at once.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Upper case to lower case; ASCII characters other than letters and digits to spaces; the rest as it is.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
@@ -143,5 +144,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The rows of ``docs`` that hold no window of any item; columns stay as they are."""
-    kept = find_items(docs, benchmark, window).where(F.size("_found.spans") == 0)
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    found = find_items(set_aside(docs).withColumn("text", F.col("in_text")), benchmark, window)
+    return found.where(F.size("_found.spans") == 0).select(*restored(docs))

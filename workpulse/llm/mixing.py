@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from workpulse.llm.columns import restored, set_aside
 from workpulse.llm.storage import stored
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -30,9 +31,9 @@ def word_count(text: str) -> Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def draw(seed: int) -> Column:
+def draw(seed: int, prefix: str = "") -> Column:
     """The seeded hash that orders a source's documents for its fractional pass."""
-    return F.xxhash64("doc_id", "text", F.lit(seed))
+    return F.xxhash64(f"{prefix}doc_id", f"{prefix}text", F.lit(seed))
 
 
 def measured(docs: DataFrame, seed: int = 0) -> DataFrame:
@@ -100,7 +101,7 @@ def mix_plan(sizes: DataFrame, weights: tuple[float, ...], words: float = 1.5, m
     inside = sizes.join(reached, F.col("source").eqNullSafe(F.col("_source")) & (part == F.col("part")))
     upto = F.col("before") + F.sum("size").over(W.partitionBy("source").orderBy("draw", "doc_id")
                                                 .rowsBetween(W.unboundedPreceding, 0))
-    floor = F.shiftleft("part", 64 - RANGE_BITS) - 1  # all draws of the earlier ranges
+    floor = F.try_subtract(F.shiftleft("part", 64 - RANGE_BITS), F.lit(1))  # all draws of the earlier ranges; null: none
     cuts = (inside.withColumn("nearer", upto - F.col("size") / 2 <= F.col("rest"))
             .groupBy("source").agg(F.coalesce(F.max(F.when(F.col("nearer"), F.col("draw"))), F.max(floor)).alias("cut"))
             .withColumnRenamed("source", "_source"))
@@ -128,9 +129,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), words: float =
     have nothing to contribute.  An empty table gives an empty table.
     """
     plan = mix_plan(measured(docs, seed), weights, words, max_epochs)
-    taken = with_copies(docs, plan, draw(seed)).where("_copies > 0")
-    return taken.select(*[F.col(f"`{c}`") for c in docs.columns],
-                        F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).drop("_copy")
+    rows = set_aside(docs).withColumns({"source": F.col("in_source"), "draw": draw(seed, "in_")})
+    taken = with_copies(rows, plan, F.col("draw")).where("_copies > 0")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*restored(docs))
 
 
 def mix_amounts(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), words: float = 1.5,

@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workpulse.llm.columns import restored, set_aside
 from workpulse.llm.components import components
 from workpulse.llm.storage import stored
 
@@ -107,6 +108,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     kept = (found.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("bits")).alias("_bits"))
             .agg(F.min(order).alias("keep"))
             .select(F.col("keep.doc_id").alias("_id"), F.col("keep.text_hash").alias("_hash")))
-    rows = docs.withColumn("_text_hash", F.xxhash64("text"))
-    one = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left_semi")
-    return one.dropDuplicates(["doc_id", "_text_hash"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = set_aside(docs).withColumn("text_hash", F.xxhash64("in_text"))
+    one = rows.join(kept, F.col("in_doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left_semi")
+    return one.dropDuplicates(["in_doc_id", "text_hash"]).select(*restored(docs))

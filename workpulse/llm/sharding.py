@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from workpulse.llm.columns import restored, set_aside
 from workpulse.llm.storage import stored
 
 TEXT_BITS = 40
@@ -26,14 +27,14 @@ ROUNDS = (12, 20, 28, 36, 40, 48, 56, 64)
 LAST_KEY = (1 << 63) - 1
 
 
-def sort_key() -> Column:
-    text_part = F.shiftleft(F.shiftright(F.xxhash64("text"), 64 - TEXT_BITS), 64 - TEXT_BITS)
-    return text_part.bitwiseOR(F.shiftrightunsigned(F.xxhash64("doc_id"), TEXT_BITS))
+def sort_key(text: str, doc_id: str) -> Column:
+    text_part = F.shiftleft(F.shiftright(F.xxhash64(text), 64 - TEXT_BITS), 64 - TEXT_BITS)
+    return text_part.bitwiseOR(F.shiftrightunsigned(F.xxhash64(doc_id), TEXT_BITS))
 
 
-def text_bytes() -> Column:
+def text_bytes(text: str) -> Column:
     """UTF-8 bytes of the text plus one; a null text counts as empty."""
-    return (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
+    return (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long")
 
 
 def find_splitters(rows: DataFrame, shards: int, pieces: int, tolerance: float, whole_group: float) -> tuple[np.ndarray, ...]:
@@ -87,8 +88,8 @@ def shard(docs: DataFrame, shards: int = 16, pieces: int = 64, tolerance: float
     shard or slot are replaced.  Rows that are equal in doc_id and text follow
     each other in any order.
     """
-    keyed = docs.withColumn("size", text_bytes()).withColumn("_key", sort_key())
-    measured = stored(keyed.select(F.col("_key").alias("key"), "size"), "shard-keys")
+    keyed = set_aside(docs).withColumns({"size": text_bytes("in_text"), "key": sort_key("in_text", "in_doc_id")})
+    measured = stored(keyed.select("key", "size"), "shard-keys")
     keys, before, starts = find_splitters(measured, shards, pieces, tolerance, whole_group)
     shard_keys, shard_before = keys[starts], np.concatenate(([0], before[starts]))
     before = np.concatenate(([0], before))
@@ -98,8 +99,7 @@ def shard(docs: DataFrame, shards: int = 16, pieces: int = 64, tolerance: float
         piece, number = np.searchsorted(keys, key, "right"), np.searchsorted(shard_keys, key, "right")
         return pd.DataFrame({"piece": piece, "shard": number, "first": before[piece] - shard_before[number]})
 
-    order = F.row_number().over(W.partitionBy("_piece").orderBy("_key", "doc_id"))
-    kept = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("size", "shard", "slot")]
-    return (keyed.withColumn("_at", place("_key")).withColumn("_piece", F.col("_at.piece"))
-            .withColumn("slot", F.col("_at.first") + order - 1)
-            .select(*kept, "size", F.col("_at.shard").alias("shard"), "slot"))
+    order = F.row_number().over(W.partitionBy("piece").orderBy("key", "in_doc_id"))
+    return (keyed.withColumn("at", place("key")).withColumn("piece", F.col("at.piece"))
+            .withColumn("slot", F.col("at.first") + order - 1)
+            .select(*restored(docs, without=("size", "shard", "slot")), "size", F.col("at.shard").alias("shard"), "slot"))
