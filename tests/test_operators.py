@@ -65,7 +65,7 @@ def test_overtime_rates_override_grouping_and_slicer(people):
         assert math.isclose(r.overtime_attrition_rate, yes_rate)
         assert math.isclose(r.non_overtime_attrition_rate, no_rate)
         assert math.isclose(r.overtime_attrition_gap, yes_rate - no_rate)
-    assert by_key["No"].overtime_employees is None and by_key["Yes"].overtime_employees == 2
+    assert by_key["No"].overtime_employees == by_key["Yes"].overtime_employees == 2
     sliced = measures.evaluate(people, ["attrition_rate", "overtime_attrition_rate"],
                                filters={"over_time": ["No"]}).collect()[0]
     assert math.isclose(sliced.overtime_attrition_rate, yes_rate)

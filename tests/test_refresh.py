@@ -1,64 +1,89 @@
-"""The end-to-end refresh: gate, exports and resuming a stopped run."""
+"""The end-to-end refresh: gate, exports, current inputs and resuming a stopped run."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from workpulse import hr
-from workpulse.operators import ingest, quarantine
-from workpulse.plans.refresh import EXPORTS, Refresh, latest_export_dir
+from workpulse.operators import ingest, quality, quarantine
+from workpulse.plans.refresh import EXPORTS, Refresh, current_export, gated_export
 from workpulse.sources import tables
-from workpulse.sources.export import read_export
 from workpulse.sources.store import LayerStore
 
 
-def _clean_source(spark, source_dir: str) -> tuple[str, int, int]:
-    """A copy of the small tables keeping only clean, unique rows (one per employee)."""
+@pytest.fixture(scope="module")
+def clean(spark, small_dir):
+    """Folder with clean, unique rows only (one per employee), their number and the leavers among them."""
     out = tempfile.mkdtemp(prefix="workpulse-clean-")
-    rows = tables.read_table(spark, source_dir, tables.EXTRACT_ROWS)
+    rows = tables.extract_rows(spark, small_dir)
     screened = quarantine.screen(ingest.land(rows)).filter(~F.col("quarantined"))
     first = Window.partitionBy(hr.KEY).orderBy("file_id", "line_number")
     keep = screened.withColumn("_n", F.row_number().over(first)).filter("_n = 1").select("file_id", "line_number")
     clean = rows.join(keep, ["file_id", "line_number"], "left_semi").dropDuplicates(["file_id", "line_number"])
     clean.write.parquet(f"{out}/{tables.EXTRACT_ROWS}.parquet")
-    tables.read_table(spark, source_dir, tables.EXTRACT_FILES).write.parquet(f"{out}/{tables.EXTRACT_FILES}.parquet")
-    n = clean.count()
-    leavers = clean.filter(F.col("Attrition") == "Yes").count()
-    return out, n, leavers
+    tables.extract_files(spark, small_dir).write.parquet(f"{out}/{tables.EXTRACT_FILES}.parquet")
+    return out, clean.count(), clean.filter(F.col("Attrition") == "Yes").count()
 
 
-def test_failing_gate_writes_no_export(spark, small_dir):
-    root = tempfile.mkdtemp(prefix="workpulse-store-")
-    store = LayerStore(spark, root)
-    report = Refresh(spark, small_dir, store, f"{root}/exports").run()
-    rows = report.collect()
+def new_store(spark) -> LayerStore:
+    return LayerStore(spark, tempfile.mkdtemp(prefix="workpulse-store-"))
+
+
+def test_failing_gate_raises_and_exports_nothing(spark, small_dir):
+    store = new_store(spark)
+    with pytest.raises(quality.QualityGateFailed) as failed:
+        Refresh(spark, small_dir, store).run()
+    rows = failed.value.report.collect()
     assert len(rows) == 17 and {r.model_status for r in rows} == {"FAIL"}
     assert all(r.expectation and r.where_to_fix and r.checked_at for r in rows)
-    assert not os.path.exists(f"{root}/exports")
     assert store.read_current("quality_report").count() == 17
+    with pytest.raises(quality.QualityGateFailed):
+        gated_export(spark, store)
+    assert not any(os.path.exists(f"{store.root}/{name}") for name, _ in EXPORTS)
 
 
-def test_passing_refresh_exports_and_resumes(spark, small_dir):
-    source, n, leavers = _clean_source(spark, small_dir)
-    root = tempfile.mkdtemp(prefix="workpulse-store-")
-    store = LayerStore(spark, root)
-    stopped = Refresh(spark, source, store, f"{root}/exports", n, leavers)
+def test_passing_refresh_resumes_exports_and_sees_new_data(spark, clean):
+    source, n, leavers = clean
+    store = new_store(spark)
+    stopped = Refresh(spark, source, store, n, leavers)
     stopped.typed()                      # a run stopped after the typed layer
     assert store.published_version() is None
-    resumed = Refresh(spark, source, LayerStore(spark, root), f"{root}/exports", n, leavers)
+    resumed = Refresh(spark, source, LayerStore(spark, store.root), n, leavers)
     report = resumed.run().collect()
     assert {r.status for r in report} == {"PASS"}, [(r.check_name, r.failed_rows_or_delta) for r in report]
     assert resumed.version == stopped.version
-    raw_commits = [c for c in LayerStore(spark, root).commits(refresh=True) if c.layer == "raw"]
-    assert len(raw_commits) == 1       # the raw layer was not rebuilt on resume
+    assert len([c for c in store.commits(refresh=True) if c.layer == "raw"]) == 1
     for name, layer in EXPORTS:
         stored = store.read(layer, resumed.version)
         if layer == "gold":
             stored = stored.drop(*hr.EXPORT_DROPPED)
-        back = read_export(spark, latest_export_dir(f"{root}/exports"), name, stored.schema)
-        assert back.count() == stored.count()
+        assert current_export(spark, store, name, stored.schema).count() == stored.count()
     assert store.read("executive_kpis", resumed.version).count() == 1
+
+    with pytest.raises(quality.QualityGateFailed):      # other expected totals count at once
+        Refresh(spark, source, store, 1, leavers).run()
+    failing = {r.check_name: r.failed_rows_or_delta for r in store.read_current("quality_report").collect()}
+    assert failing["dq_row_count"] == n - 1
+
+    Refresh(spark, source, store, n, leavers).run()
+    passed = store.published_version()
+    # More lines under the same list of files; the new run stops before its checks.
+    tables.extract_rows(spark, source).limit(3).write.mode("append").parquet(f"{source}/{tables.EXTRACT_ROWS}.parquet")
+    newer = Refresh(spark, source, store, n, leavers)
+    assert newer.gold().count() == n + 3 and newer.version != passed
+    exported = {r.export_name: r.row_count for r in gated_export(spark, store).collect()}
+    assert exported["hr_employee_analytics"] == n
+
+
+def test_report_reads_each_table_once(spark, clean):
+    store = new_store(spark)
+    refresh = Refresh(spark, clean[0], store)
+    gold = refresh.gold()
+    results = quality.check_results(refresh.typed(), gold, store.read("attrition_drivers", refresh.version), refresh.expected())
+    plan = results._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 5

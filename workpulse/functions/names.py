@@ -4,24 +4,19 @@ from __future__ import annotations
 
 import re
 
-_BOM = "﻿"
-_CASE_BOUNDARY = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
-_NON_ALNUM_RUN = re.compile(r"[^A-Za-z0-9]+")
+BYTE_ORDER_MARK = "\ufeff"
+#: A word: capitals followed by small letters and digits, either part may be missing.
+WORD = re.compile(r"[A-Z]+[a-z0-9]*|[a-z0-9]+")
 
 
 def snake_case(name: str) -> str:
-    """Normalise one header name.
+    """The words of a header name in lower case, joined by underscores.
 
-    Byte-order marks are dropped, a word boundary is inserted where a lowercase
-    letter or digit meets an uppercase letter, every run of characters other
-    than ASCII letters and digits becomes one underscore, outer underscores are
-    stripped and the result is lower-cased (``Over18`` -> ``over18``,
-    ``YearsWithCurrManager`` -> ``years_with_curr_manager``, ``HRCode`` -> ``hrcode``).
+    ``Over18`` -> ``over18``, ``YearsWithCurrManager`` -> ``years_with_curr_manager``,
+    ``HRCode`` -> ``hrcode``.  Anything but ASCII letters and digits separates
+    words; byte-order marks are ignored.
     """
-    cleaned = name.replace(_BOM, "")
-    cleaned = _CASE_BOUNDARY.sub("_", cleaned)
-    cleaned = _NON_ALNUM_RUN.sub("_", cleaned)
-    return cleaned.strip("_").lower()
+    return "_".join(WORD.findall(name.replace(BYTE_ORDER_MARK, ""))).lower()
 
 
 def snake_case_all(names: list[str] | tuple[str, ...]) -> list[str]:

@@ -141,3 +141,12 @@ def drop_all_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     for c in columns:
         keep = keep | F.col(c).isNotNull()
     return df.filter(keep)
+
+
+def row_hashes(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of a row, NULLs and their places included.
+
+    Grouping by both tells wide rows apart while only 16 bytes of each are shuffled.
+    """
+    parts = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"_row{seed}") for seed in (1, 2)]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workpulse import hr
@@ -136,9 +136,20 @@ def top_attrition_lifts(drivers: DataFrame, min_headcount: int = hr.MIN_SEGMENT_
     )
 
 
-def ranked(summary: DataFrame, metric: str) -> DataFrame:
-    """A summary ordered by one metric, descending, with no size filter."""
-    return summary.orderBy(F.desc(metric))
+def ranked_summary(drivers: DataFrame, departments: DataFrame, job_roles: DataFrame) -> DataFrame:
+    """The three summaries in one list, each ranked on its own: drivers by lift, the others by attrition rate.
+
+    Ties share a position; rows without a figure come last.
+    """
+    def part(summary: DataFrame, name: str, dimension: Column, category: str, figure: str) -> DataFrame:
+        return summary.select(F.lit(name).alias("summary"), dimension.alias("dimension"), F.col(category).alias("category"),
+                              "headcount", "attritions", "attrition_rate", F.col(figure).alias("ranked_value"))
+
+    rows = (part(drivers, "attrition_drivers", F.col("dimension"), "category", "attrition_lift")
+            .unionByName(part(departments, "department_summary", F.lit("Department"), "department", "attrition_rate"))
+            .unionByName(part(job_roles, "job_role_summary", F.lit("Job Role"), "job_role", "attrition_rate")))
+    highest_first = Window.partitionBy("summary").orderBy(F.desc_nulls_last("ranked_value"))
+    return rows.withColumn("position", F.rank().over(highest_first).cast("long")).orderBy("summary", "position")
 
 
 def first_rows(df: DataFrame, n: int = 20, key: str = hr.KEY) -> DataFrame:

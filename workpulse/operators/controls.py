@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from workpulse import hr
 from workpulse.operators import aggregates as A
-from workpulse.sources.lookup import lookup_join
 
 
 def extract_control_check(rows: DataFrame, files: DataFrame) -> DataFrame:
@@ -54,8 +53,7 @@ def unit_attrition_summary(gold: DataFrame, units: DataFrame) -> DataFrame:
         A.rate("attritions", "row_count").alias("attrition_rate"),
         company.alias("company_attrition_rate"),
     ).withColumn("attrition_lift", F.try_divide(F.col("attrition_rate"), F.col("company_attrition_rate")))
-    named = lookup_join(rated, units.select("unit_id", "unit_code", "unit_name", "country_code"),
-                        on="unit_id", how="inner")
+    named = rated.join(units.select("unit_id", "unit_code", "unit_name", "country_code"), "unit_id")
     return named.select("unit_id", "unit_code", "unit_name", "country_code", "row_count", "headcount",
                         "attritions", "attrition_rate", "company_attrition_rate", "attrition_lift")
 

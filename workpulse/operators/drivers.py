@@ -137,3 +137,14 @@ def approx_headcount_by_dimension(gold: DataFrame, rsd: float = 0.01) -> DataFra
         F.count(F.lit(1)).alias("row_count"),
         F.approx_count_distinct(hr.KEY, rsd).alias("approx_headcount"),
     )
+
+
+def approx_headcount_error(gold: DataFrame) -> DataFrame:
+    """Per (dimension, category): exact and approximate headcount and their relative difference."""
+    exact = segment_lift(gold, means=()).select("dimension", "category", "headcount")
+    sketch = approx_headcount_by_dimension(gold).select(
+        F.col("dimension").alias("_dimension"), F.col("category").alias("_category"), "approx_headcount")
+    same = (F.col("dimension") == F.col("_dimension")) & F.col("category").eqNullSafe(F.col("_category"))
+    off = F.abs(F.col("approx_headcount") - F.col("headcount"))
+    return exact.join(sketch, same, "left").select("dimension", "category", "headcount", "approx_headcount",
+                                                   F.try_divide(off.cast("double"), F.col("headcount")).alias("relative_error"))

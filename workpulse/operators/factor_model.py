@@ -34,36 +34,38 @@ def factor_cells(gold: DataFrame, flags: Sequence[str] = hr.FACTOR_FLAGS) -> Dat
                                       F.sum("attrition_flag").alias("leavers"))
 
 
-def fit_logistic(x: np.ndarray, rows: np.ndarray, leavers: np.ndarray,
-                 max_iter: int = 100, tol: float = 1e-12) -> np.ndarray | None:
-    """Unpenalised binomial MLE by Newton-Raphson on grouped data; None if it does not exist.
+class NotConverged(ArithmeticError):
+    """The fit has a solution but did not reach it in the allowed number of steps."""
 
-    ``x`` includes the intercept column.  Returns None when the design is rank
-    deficient or the data separate perfectly (the likelihood has no maximum).
+
+def separates(x: np.ndarray, rows: np.ndarray, leavers: np.ndarray, direction: np.ndarray) -> bool:
+    """Does ``direction`` have all leavers on one side and all stayers on the other, ties on the border?"""
+    side = x @ direction
+    border = 1e-6 * np.max(np.abs(side))
+    return bool(border > 0 and np.all(side[leavers > 0] >= -border) and np.all(side[leavers < rows] <= border))
+
+
+def fit_logistic(x: np.ndarray, rows: np.ndarray, leavers: np.ndarray, max_steps: int = 25) -> np.ndarray | None:
+    """Unpenalised maximum-likelihood fit of grouped data by Newton's method; None if there is none.
+
+    ``x`` includes the intercept column.  There is no fit when the columns are
+    dependent, or when some combination of them separates leavers from stayers:
+    the coefficients then grow for ever, and the steps point in that direction.
     """
     if x.shape[0] == 0 or np.linalg.matrix_rank(x) < x.shape[1]:
         return None
     beta = np.zeros(x.shape[1])
-    prev = -math.inf
-    for _ in range(max_iter):
-        eta = x @ beta
-        p = 1.0 / (1.0 + np.exp(-eta))
-        w = rows * p * (1.0 - p)
-        grad = x.T @ (leavers - rows * p)
-        hess = x.T @ (x * w[:, None])
-        try:
-            step = np.linalg.solve(hess, grad)
-        except np.linalg.LinAlgError:
-            return None
+    step = beta
+    for _ in range(max_steps):
+        p = 1.0 / (1.0 + np.exp(-(x @ beta)))
+        weights = rows * p * (1.0 - p)
+        step = np.linalg.lstsq(x.T @ (x * weights[:, None]), x.T @ (leavers - rows * p), rcond=None)[0]
         beta = beta + step
-        eta = x @ beta
-        loglik = float(np.sum(leavers * eta - rows * np.logaddexp(0.0, eta)))
-        if abs(loglik - prev) <= tol * (1.0 + abs(loglik)) and np.max(np.abs(step)) < 1e-10:
-            break
-        prev = loglik
-    if not np.all(np.isfinite(beta)) or np.max(np.abs(beta)) > 30:
+        if np.max(np.abs(step)) < 1e-10 * (1.0 + np.max(np.abs(beta))):
+            return beta
+    if separates(x, rows, leavers, step):
         return None
-    return beta
+    raise NotConverged(f"no solution within {max_steps} steps; the last one was {np.max(np.abs(step)):.3g}")
 
 
 def attrition_factor_model(spark: SparkSession, gold: DataFrame,

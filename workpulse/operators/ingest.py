@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from workpulse import hr
 from workpulse.functions import snake_case_all, strict_int, trim_spaces
-from workpulse.sources.lookup import lookup_join
 
 
 class ColumnContractError(ValueError):
@@ -59,9 +58,9 @@ def land(rows: DataFrame, files: DataFrame | None = None,
     out = named.select(*hr.FIELDS, *hr.LINE_KEYS)
     if files is None:
         return out
-    stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stamp = loaded_at or _dt.datetime.now(_dt.timezone.utc)
     names = files.select("file_id", F.col("file_name").alias("source_file"))
-    return (lookup_join(out, names, on="file_id", how="left")
+    return (out.join(names, on="file_id", how="left")
             .select(*hr.FIELDS, *hr.LINE_KEYS, "source_file",
                     F.lit(stamp).cast("timestamp").alias("loaded_at")))
 

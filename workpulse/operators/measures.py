@@ -21,7 +21,7 @@ Conventions of dashboard measures:
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,7 @@ class Base:
     column: str | None = None
     conditions: tuple = ()
     scale: float | None = None
+    overrides: frozenset = frozenset()
 
     def agg(self, name: str) -> A.Agg:
         cond = None
@@ -59,12 +60,12 @@ class Measure:
     name: str
     bases: Mapping[str, Base]
     combine: Callable[[Mapping[str, Column]], Column]
-    overrides: frozenset = field(default_factory=frozenset)
     table: str = "gold"
 
 
 def _count(*conditions) -> Base:
-    return Base("distinct", conditions=tuple(conditions))
+    """Employees under conditions; a condition on overtime replaces the context's own."""
+    return Base("distinct", conditions=conditions, overrides=frozenset(c for c, _, _ in conditions if c == "over_time"))
 
 
 def _ratio(b: Mapping[str, Column]) -> Column:
@@ -94,8 +95,6 @@ def _mean(column: str, scale: float | None = None) -> Mapping[str, Base]:
     return {"x": Base("mean", column, scale=scale)}
 
 
-_ROWS_OVERRIDE = frozenset({"over_time"})
-
 MEASURES: dict[str, Measure] = {m.name: m for m in [
     Measure("headcount", {"x": _count()}, _single),
     Measure("attritions", {"x": _count(LEFT)}, _single),
@@ -112,14 +111,12 @@ MEASURES: dict[str, Measure] = {m.name: m for m in [
     Measure("average_distance_from_home", _mean("distance_from_home"), _single),
     Measure("overtime_employees", {"x": _count(OVERTIME)}, _single),
     Measure("overtime_rate", {"n": _count(OVERTIME), "d": _count()}, _ratio),
-    Measure("overtime_attrition_rate", {"n": _count(LEFT, OVERTIME), "d": _count(OVERTIME)},
-            _ratio, overrides=_ROWS_OVERRIDE),
-    Measure("non_overtime_attrition_rate", {"n": _count(LEFT, NO_OVERTIME), "d": _count(NO_OVERTIME)},
-            _ratio, overrides=_ROWS_OVERRIDE),
+    Measure("overtime_attrition_rate", {"n": _count(LEFT, OVERTIME), "d": _count(OVERTIME)}, _ratio),
+    Measure("non_overtime_attrition_rate", {"n": _count(LEFT, NO_OVERTIME), "d": _count(NO_OVERTIME)}, _ratio),
     Measure("overtime_attrition_gap",
             {"ya": _count(LEFT, OVERTIME), "yh": _count(OVERTIME),
              "na": _count(LEFT, NO_OVERTIME), "nh": _count(NO_OVERTIME)},
-            _gap, overrides=_ROWS_OVERRIDE),
+            _gap),
     Measure("low_satisfaction_employees", {"x": _count(LOW_SATISFACTION)}, _single),
     Measure("low_satisfaction_rate", {"n": _count(LOW_SATISFACTION), "d": _count()}, _ratio),
     Measure("elevated_employees", {"x": _count(ELEVATED)}, _single),
@@ -167,17 +164,18 @@ def evaluate(df: DataFrame, measures: Sequence[str | Measure], by: Sequence[str]
     """Evaluate measures per group of ``by`` under slicer ``filters``.
 
     Returns the ``by`` columns followed by one column per measure.  Base
-    aggregates shared by several measures are computed once.  Measures with
-    the same overrides share one grouped pass; a pass whose grouping loses an
-    overridden column is joined back on the remaining keys.
+    aggregates shared by several measures are computed once.  All of them share
+    one grouped pass, but for those that override a column of the grouping or
+    the slicers: these have a pass without it, joined back on the remaining keys.
     """
     by = list(by)
     chosen = _resolve(measures)
+    context = frozenset(by) | frozenset(filters or {})
     passes: dict[frozenset, dict[Base, str]] = {}
     names: dict[tuple[int, str], str] = {}
     for i, m in enumerate(chosen):
-        slot = passes.setdefault(frozenset(m.overrides), {})
         for local, base in m.bases.items():
+            slot = passes.setdefault(base.overrides & context, {})
             if base not in slot:
                 slot[base] = f"_b{len(names)}_{local}"
             names[(i, local)] = slot[base]

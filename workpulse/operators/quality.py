@@ -7,19 +7,21 @@ action per check.  A row counts once per rule however many of its columns
 are wrong.  Only the required-field and the two Yes/No domain rules treat
 NULL as a violation; elsewhere a NULL comparison passes.
 
-The report is assembled from one-row check results with ``unionByName``; no
-join is needed, and Spark reuses the shared aggregate of each table.
+The report adds up the totals of all tables by check; no join is needed, and
+each table is read once (the typed table twice, for its repeated rows).
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workpulse import hr
+from workpulse.operators.aggregates import row_hashes
 
 PASS, FAIL = "PASS", "FAIL"
 
@@ -127,7 +129,7 @@ def typed_totals(typed: DataFrame) -> DataFrame:
 
 def duplicate_surplus(typed: DataFrame) -> DataFrame:
     """Rows minus distinct rows over the 35 source fields (NULL equal to NULL): one row."""
-    versions = typed.groupBy(*hr.FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    versions = typed.groupBy(*row_hashes(hr.FIELDS)).agg(F.count(F.lit(1)).alias("n"))
     return versions.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("surplus"))
 
 
@@ -141,54 +143,42 @@ def gold_totals(gold: DataFrame) -> DataFrame:
     )
 
 
-def _result(name: str, value: Column) -> list[Column]:
-    return [F.lit(name).alias("check_name"), value.cast("long").alias("failed_rows_or_delta")]
-
-
-def _with_status(df: DataFrame) -> DataFrame:
-    status = F.when(F.col("failed_rows_or_delta") == 0, F.lit(PASS)).otherwise(F.lit(FAIL))
-    return df.select("check_name", status.alias("status"), "failed_rows_or_delta")
-
-
-def _difference(a: DataFrame, a_col: str, b: DataFrame, b_col: str, name: str) -> DataFrame:
-    """|a - b| of two one-row frames, via a union and a sum (no join)."""
-    both = a.select(F.col(a_col).cast("long").alias("v")).unionByName(
-        b.select((-F.col(b_col)).cast("long").alias("v")))
-    return both.agg(*_result(name, F.abs(F.sum("v"))))
+def _values(totals: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """The one row of ``totals`` as rows (check_name, value)."""
+    return totals.select(F.inline(F.array(*[F.struct(F.lit(name).alias("check_name"), value.cast("long").alias("value"))
+                                            for name, value in values.items()])))
 
 
 def check_results(typed: DataFrame, gold: DataFrame | None = None, drivers: DataFrame | None = None,
                   expected: DataFrame | None = None, only: tuple[str, ...] | None = None) -> DataFrame:
-    """check_name, status, failed_rows_or_delta for the requested checks (all by default)."""
+    """check_name, status, failed_rows_or_delta for the requested checks (all by default).
+
+    Each table is reduced to one row of totals (the typed table to two, as
+    repeated rows need a grouping of their own).  A check that compares two
+    tables adds one total and subtracts the other.
+    """
     wanted = only or CHECK_ORDER
-    t = typed_totals(typed)
-    parts: dict[str, DataFrame] = {}
-    for name in ROW_CHECKS:
-        parts[name] = t.select(*_result(name, F.col(name)))
-    parts["dq_unique_key"] = t.select(*_result(
-        "dq_unique_key", F.col("rows") - F.col("distinct_keys") - F.coalesce(F.col("null_key"), F.lit(0))))
-    if "dq_duplicate_rows" in wanted:
-        parts["dq_duplicate_rows"] = duplicate_surplus(typed).select(
-            *_result("dq_duplicate_rows", F.col("surplus")))
+    sources = [(typed_totals(typed), {
+        **{name: F.col(name) for name in ROW_CHECKS},
+        "dq_unique_key": F.col("rows") - F.col("distinct_keys") - F.coalesce(F.col("null_key"), F.lit(0)),
+        **({"dq_row_count": F.col("rows"), "dq_control_total": F.col("leavers")} if expected is not None else {}),
+        **({"dq_layer_parity": F.col("rows")} if gold is not None else {})})]
+    sources.append((duplicate_surplus(typed), {"dq_duplicate_rows": F.col("surplus")}))
     if expected is not None:
-        parts["dq_row_count"] = _difference(t, "rows", expected, "expected_rows", "dq_row_count")
-        parts["dq_control_total"] = _difference(t, "leavers", expected, "expected_leavers",
-                                                "dq_control_total")
+        sources.append((expected, {"dq_row_count": -F.col("expected_rows"), "dq_control_total": -F.col("expected_leavers")}))
     if gold is not None:
-        g = gold_totals(gold)
-        parts["dq_layer_parity"] = _difference(t, "rows", g, "rows", "dq_layer_parity")
-        parts["dq_factor_range"] = g.select(*_result("dq_factor_range", F.col("dq_factor_range")))
-        parts["dq_non_predictive"] = g.select(*_result("dq_non_predictive", F.col("dq_non_predictive")))
+        sources.append((gold_totals(gold), {"dq_layer_parity": -F.col("rows"), "dq_factor_range": F.col("dq_factor_range"),
+                                            "dq_non_predictive": F.col("dq_non_predictive")}))
     if drivers is not None:
-        parts["dq_drivers_not_empty"] = drivers.limit(1).agg(
-            *_result("dq_drivers_not_empty", F.lit(1) - F.count(F.lit(1))))
-    missing = [n for n in wanted if n not in parts]
+        sources.append((drivers.limit(1).agg(F.count(F.lit(1)).alias("found")), {"dq_drivers_not_empty": 1 - F.col("found")}))
+    missing = set(wanted).difference(*[values for _, values in sources])
     if missing:
-        raise ValueError(f"inputs missing for checks {missing}")
-    out = None
-    for name in wanted:
-        out = parts[name] if out is None else out.unionByName(parts[name])
-    return _with_status(out)
+        raise ValueError(f"inputs missing for checks {sorted(missing)}")
+    asked = [(totals, {n: v for n, v in values.items() if n in wanted}) for totals, values in sources]
+    parts = [_values(totals, values) for totals, values in asked if values]
+    found = reduce(DataFrame.unionByName, parts).groupBy("check_name").agg(F.abs(F.sum("value")).alias("failed_rows_or_delta"))
+    status = F.when(F.col("failed_rows_or_delta") == 0, F.lit(PASS)).otherwise(F.lit(FAIL))
+    return found.select("check_name", status.alias("status"), "failed_rows_or_delta")
 
 
 def quality_report(results: DataFrame, checked_at: _dt.datetime | None = None,
@@ -198,7 +188,7 @@ def quality_report(results: DataFrame, checked_at: _dt.datetime | None = None,
     model_status is FAIL on every row when any check fails.  The window spans
     the report's handful of rows (one per check), never data rows.
     """
-    stamp = checked_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    stamp = checked_at or _dt.datetime.now(_dt.timezone.utc)
     expectation = F.create_map(*[x for k, (e, _) in text.items() for x in (F.lit(k), F.lit(e))])
     where = F.create_map(*[x for k, (_, w) in text.items() for x in (F.lit(k), F.lit(w))])
     everything = Window.partitionBy(F.lit(1))

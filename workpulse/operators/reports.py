@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from workpulse import hr
 from workpulse.operators import aggregates as A
 from workpulse.operators.measures import evaluate
-from workpulse.sources.lookup import fits_broadcast
 
 # Dataset name -> (grouping columns, measures).
 DATASETS: dict[str, tuple[tuple[str, ...], tuple[str, ...]]] = {
@@ -100,7 +99,7 @@ VIEW_FIELDS = (("departments", "department"), ("job_roles", "job_role"),
                ("genders", "gender"), ("age_bands", "age_band"))
 
 
-def saved_view_measures(gold: DataFrame, views: DataFrame, max_broadcast_rows: int = 200_000) -> DataFrame:
+def saved_view_measures(gold: DataFrame, views: DataFrame) -> DataFrame:
     """Headline measures for every saved slicer selection, one row per view.
 
     A view restricts each field to its list (NULL list: no restriction; a
@@ -110,8 +109,7 @@ def saved_view_measures(gold: DataFrame, views: DataFrame, max_broadcast_rows: i
     listed values, with a fixed placeholder in unrestricted fields, and each
     Gold row is paired once with every restriction pattern in use (at most 16,
     collected from the small views table) and keyed the same way.  A Gold row
-    then meets each view at most once.  The expanded views are broadcast when
-    their size is proven small and shuffled otherwise.
+    then meets each view at most once.
     """
     unrestricted = "_"  # placeholder key of an unrestricted field; real values never reach it
     pattern = sum(F.when(F.col(lst).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
@@ -133,8 +131,7 @@ def saved_view_measures(gold: DataFrame, views: DataFrame, max_broadcast_rows: i
             hr.KEY, "attrition", "monthly_income", "pattern",
             *[F.when((F.col("pattern").bitwiseAND(F.lit(1 << i))) != 0, F.lit(unrestricted))
               .otherwise(F.col(c)).alias(f"k{i}") for i, (_, c) in enumerate(VIEW_FIELDS)])
-        side = F.broadcast(expanded) if fits_broadcast(expanded, max_broadcast_rows) else expanded
-        pairs = gold_side.join(side, ["pattern", *[f"k{i}" for i in range(len(VIEW_FIELDS))]], "inner")
+        pairs = gold_side.join(expanded, ["pattern", *[f"k{i}" for i in range(len(VIEW_FIELDS))]], "inner")
         per_view = A.summarize(pairs, ["view_id"], [
             A.distinct("headcount", blank=True),
             A.distinct("attritions", F.col("attrition") == hr.YES, blank=True),

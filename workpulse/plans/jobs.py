@@ -8,8 +8,6 @@ them in a store under the session's shared checkpoint directory
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from workpulse.operators import quarantine as screening
 from workpulse.plans.layers import drivers_table, gold_layer, typed_layer
 from workpulse.plans.refresh import MANIFEST_SCHEMA, Refresh, gated_export
 from workpulse.sources import tables
-from workpulse.sources.store import LayerStore
+from workpulse.sources.store import LayerStore, new_version
 from workpulse.sources.workspace import store_root
 
 
@@ -34,16 +32,16 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land every extract line as text with normalised names and lineage; store it as the raw layer."""
     store = layer_store(spark, source_dir)
     raw = ingest.land(tables.extract_rows(spark, source_dir), tables.extract_files(spark, source_dir))
-    return store.read("raw", store.write(raw, "raw"))
+    return store.read("raw", store.write(raw.hint("rebalance"), "raw"))
 
 
 def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Type the stored raw layer and store the typed employee table (landing it first if needed)."""
+    """Land the delivered lines, type them and store the typed employee table with its load summary."""
     store = layer_store(spark, source_dir)
-    if store.latest_version("raw") is None:
-        bronze_ingest(spark, source_dir)
-    typed = ingest.type_fields(store.read("raw"))
-    return store.read("typed", store.write(typed, "typed"))
+    version = store.write(ingest.type_fields(bronze_ingest(spark, source_dir)), "typed")
+    typed = store.read("typed", version)
+    store.write(summaries.load_summary(typed), "load_summary", version)
+    return typed
 
 
 def employee_bands(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -95,6 +93,13 @@ def job_role_summary(spark, source_dir):
     return summaries.job_role_summary(gold_layer(spark, source_dir))
 
 
+def ranked_summary(spark, source_dir):
+    """Drivers, departments and job roles, each list ranked by attrition."""
+    gold = gold_layer(spark, source_dir)
+    return analyses.ranked_summary(drivers.attrition_drivers(gold), summaries.department_summary(gold),
+                                   summaries.job_role_summary(gold))
+
+
 def executive_kpis(spark, source_dir):
     return analyses.executive_kpis(gold_layer(spark, source_dir))
 
@@ -148,6 +153,11 @@ def approx_headcount_by_dimension(spark, source_dir):
     return drivers.approx_headcount_by_dimension(gold_layer(spark, source_dir))
 
 
+def approx_driver_headcount_error(spark, source_dir):
+    """How far the approximate headcounts are off, to watch the sketch as the data grow."""
+    return drivers.approx_headcount_error(gold_layer(spark, source_dir))
+
+
 def approx_unit_headcount(spark, source_dir):
     return controls.approx_unit_headcount(typed_layer(spark, source_dir))
 
@@ -211,16 +221,24 @@ def saved_view_measures(spark, source_dir):
 
 def measure_evaluation_any_context(spark, source_dir, measure_names=None, by=("department",),
                                    filters=None):
-    """Any named Gold measures under any grouping and slicers (default: all, per department)."""
+    """Any named measures under any grouping and slicers (default: all Gold measures, per department).
+
+    The measures must belong to one table, Gold or the drivers table, as ``by``
+    and ``filters`` name columns of it.
+    """
     names = measure_names or measures.measure_names("gold")
-    return measures.evaluate(gold_layer(spark, source_dir), names, by=by, filters=filters)
+    of = {measures.MEASURES[n].table for n in names}
+    if len(of) > 1:
+        raise ValueError("measures of Gold and of the drivers table need a call each")
+    table = gold_layer(spark, source_dir) if of == {"gold"} else drivers_table(spark, source_dir)
+    return measures.evaluate(table, names, by=by, filters=filters)
 
 
 def dashboard_dataset(name: str):
-    def job(spark, source_dir):
-        return reports.dataset(gold_layer(spark, source_dir), name)
+    def job(spark, source_dir, filters=None):
+        return reports.dataset(gold_layer(spark, source_dir), name, filters)
     job.__name__ = name
-    job.__doc__ = f"The dashboard dataset {name} over Gold, with no slicer selection."
+    job.__doc__ = f"The dashboard dataset {name} over Gold, under slicer selections (Gold column to values) if given."
     return job
 
 
@@ -256,24 +274,27 @@ v_role_overtime_matrix = dashboard_dataset("v_role_overtime_matrix")
 v_rate_by_age_band = dashboard_dataset("v_rate_by_age_band")
 
 
-def v_driver_lift(spark, source_dir):
-    return reports.driver_lift(drivers_table(spark, source_dir))
+def v_driver_lift(spark, source_dir, dimensions=None):
+    return reports.driver_lift(drivers_table(spark, source_dir), dimensions)
 
 
 # ---- quality ------------------------------------------------------------------------------
 
 def quality_check(name: str):
     """A job running one check over layers built from the source tables."""
-    def job(spark, source_dir):
+    def job(spark, source_dir, expected_total=None):
         typed = typed_layer(spark, source_dir)
         gold = features.enrich(typed) if name in ("dq_layer_parity", "dq_factor_range",
                                                    "dq_non_predictive", "dq_drivers_not_empty") else None
         drv = drivers.attrition_drivers(gold) if name == "dq_drivers_not_empty" else None
-        expected = (quality.expected_totals(tables.extract_files(spark, source_dir))
-                    if name in ("dq_row_count", "dq_control_total") else None)
+        expected = None
+        if name in ("dq_row_count", "dq_control_total"):
+            expected = (quality.expected_totals(tables.extract_files(spark, source_dir)) if expected_total is None
+                        else quality.fixed_totals(spark, expected_total, expected_total))
         return quality.check_results(typed, gold, drv, expected, only=(name,))
     job.__name__ = name
-    job.__doc__ = f"The {name} data-quality check on layers built from the source tables."
+    job.__doc__ = (f"The {name} data-quality check on layers built from the source tables.  ``expected_total`` replaces "
+                   "the senders' declared total in the two checks that compare with one.")
     return job
 
 
@@ -297,25 +318,29 @@ dq_non_predictive = quality_check("dq_non_predictive")
 dq_drivers_not_empty = quality_check("dq_drivers_not_empty")
 
 
-def quality_gate_run(spark, source_dir, checked_at: _dt.datetime | None = None):
-    """Run every check on the stored layers, store the report, gate; returns the stored report.
+def _reported(refresh: Refresh, export: bool = True) -> DataFrame:
+    """The report of a run, which also comes with the error of a failing gate."""
+    try:
+        return refresh.run(export)
+    except quality.QualityGateFailed as failed:
+        if failed.report is None:
+            raise
+        return failed.report
 
-    The gate's failure is reported in the returned rows (model_status FAIL);
-    use :func:`workpulse.operators.quality.require_pass` to turn it into an error.
+
+def quality_gate_run(spark, source_dir, expected_rows=None, expected_leavers=None):
+    """Rebuild the layers, run every check on them and store the report, which is returned even when a check failed.
+
+    :meth:`workpulse.plans.refresh.Refresh.run` raises an error in that case.
     """
-    refresh = Refresh(spark, source_dir, layer_store(spark, source_dir),
-                      f"{store_root(spark, source_dir)}/exports")
-    report = refresh.check()
-    if not quality.failing_checks(report):
-        refresh.analyse()
-    return report
+    return _reported(Refresh(spark, source_dir, layer_store(spark, source_dir), expected_rows, expected_leavers), export=False)
 
 
 def quality_status(spark, source_dir):
     store = layer_store(spark, source_dir)
-    if store.latest_version("quality_report") is None:
+    if store.published_version() is None:
         quality_gate_run(spark, source_dir)
-    return quality.quality_status(store.read("quality_report"))
+    return quality.quality_status(store.read_current("quality_report"))
 
 
 def gated_export_run(spark, source_dir):
@@ -323,32 +348,47 @@ def gated_export_run(spark, source_dir):
     and no export row is returned."""
     store = layer_store(spark, source_dir)
     try:
-        return gated_export(spark, store, f"{store.root}/exports")
+        return gated_export(spark, store)
     except quality.QualityGateFailed:
         return spark.createDataFrame([], MANIFEST_SCHEMA)
 
 
 def end_to_end_refresh(spark, source_dir, expected_rows=None, expected_leavers=None):
-    store = layer_store(spark, source_dir)
-    return Refresh(spark, source_dir, store, f"{store.root}/exports",
-                   expected_rows, expected_leavers).run()
+    """Refresh everything and return the stored quality report, also when a check failed and nothing was exported."""
+    return _reported(Refresh(spark, source_dir, layer_store(spark, source_dir), expected_rows, expected_leavers))
 
 
 # ---- versions and screening ---------------------------------------------------------------
 
-def current_employees_upsert(spark, source_dir):
-    """Merge all delivered versions into the stored current-employee table; returns it."""
+def current_employees_upsert(spark, source_dir, file_ids=None):
+    """Merge delivered versions into the stored current employees; returns the current record of each.
+
+    With ``file_ids`` only these deliveries are merged, and only their versions
+    are written; without, all are, and the stored table is rewritten as one.
+    """
     store = layer_store(spark, source_dir)
-    batch = versions.with_delivery(typed_layer(spark, source_dir),
-                                   tables.extract_files(spark, source_dir))
-    previous = store.read("current_employees") if store.latest_version("current_employees") else None
-    merged = versions.merge_current(previous, batch)
-    return store.read("current_employees", store.write(merged, "current_employees"))
+    files = tables.extract_files(spark, source_dir)
+    rows = typed_layer(spark, source_dir)
+    if file_ids is not None:
+        batch = versions.with_delivery(rows.filter(F.col("file_id").isin(list(file_ids))), files)
+        store.write(versions.latest_versions(batch), "current_employees")
+        return versions.latest_versions(store.read_parts("current_employees"))
+    known = store.latest_version("current_employees") is not None
+    merged = versions.merge_current(store.read_parts("current_employees") if known else None, versions.with_delivery(rows, files))
+    return store.read("current_employees", store.write(merged, "current_employees", f"all-{new_version()}"))
+
+
+def employee_version_history(spark, source_dir):
+    """Every delivered version of each employee, newest first, to audit corrections and transfers."""
+    return versions.version_history(typed_layer(spark, source_dir), tables.extract_files(spark, source_dir))
 
 
 def row_quarantine(spark, source_dir):
-    """Screen typed rows; store clean and quarantined rows; return the quarantined ones."""
+    """Screen typed rows; store clean and quarantined rows as two tables; return the quarantined ones."""
     store = layer_store(spark, source_dir)
     raw = ingest.land(tables.extract_rows(spark, source_dir), tables.extract_files(spark, source_dir))
-    version = store.write(screening.screen(raw), "screened_rows", partition_by=("quarantined",))
-    return screening.quarantined(store.read("screened_rows", version))
+    version = store.write(screening.screen(raw), "screened_rows")  # the rules run once, then the rows are dealt out
+    screened = store.read("screened_rows", version)
+    store.write(screening.quarantined_rows(screened), "quarantined_rows", version)
+    store.write(screening.clean_rows(screened), "clean_rows", version)
+    return store.read("quarantined_rows", version).select("file_id", "line_number", hr.KEY, "reasons")

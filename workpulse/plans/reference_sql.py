@@ -321,7 +321,7 @@ def reference_queries() -> dict[str, str]:
                             f"{_measure_counts(cond)} FROM gold)")
     q["overtime_measures_by_overtime"] = (
         f"WITH {GOLD_CTE}, g AS (SELECT over_time, {_measure_counts('true')} AS headcount, "
-        f"{_measure_counts(chr(39).join(['over_time = ', 'Yes', '']))} AS overtime_employees, "
+        f"(SELECT {_measure_counts(chr(39).join(['over_time = ', 'Yes', '']))} FROM gold) AS overtime_employees, "
         f"{_measure_counts(yes)} AS a FROM gold GROUP BY over_time),\n"
         f"o AS (SELECT {ot_rate(chr(39).join(['over_time = ', 'Yes', '']))} AS y, "
         f"{ot_rate(chr(39).join(['over_time = ', 'No', '']))} AS n),\n"

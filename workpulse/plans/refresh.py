@@ -1,19 +1,19 @@
 """The end-to-end refresh: raw -> typed -> Gold -> summaries -> quality gate -> exports.
 
 Each stage reads the stored output of the stage before it from the layer
-store, so every stage is restartable on its own.  The run id is derived from
-the delivered-file list, so a refresh stopped at any point and started again
-with the same inputs continues the same run: stages already committed are
-skipped, a stage stopped half way rewrites its own version directory, and
-the run is published (made current) only after its last stage.  Readers that
-go through :meth:`LayerStore.read_current` therefore never see a mix of old
-and new layers.
+store.  A run belongs to the delivered data files it started from and to its
+expected totals.  A run that stopped before its end is continued when both are
+still the same: stages already committed are skipped.  Anything else starts a
+new run.  A run is published (made current) as its last step, and reports,
+exports and :meth:`LayerStore.read_current` use published runs only, so old and
+new layers are never mixed.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,11 +49,13 @@ MANIFEST_SCHEMA = T.StructType([T.StructField("export_name", T.StringType()),
                                 T.StructField("row_count", T.LongType())])
 
 
-def run_id(files: DataFrame) -> str:
-    """A run id that depends only on the delivered-file list (one small aggregate)."""
-    digest = files.select(F.xxhash64(*files.columns).alias("h")).agg(
-        F.sum(F.col("h").cast("decimal(38,0)")).alias("s"), F.count(F.lit(1)).alias("n")).first()
-    return f"r{int(digest.n)}x{abs(int(digest.s or 0)) % (10 ** 18)}"
+def input_tag(spark: SparkSession, source_dir: str, *parameters: object) -> str:
+    """A name for the delivered data files, by path, size and time of change, and the parameters of a run."""
+    found = reduce(DataFrame.unionByName, [
+        spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{source_dir.rstrip('/')}/{name}.parquet")
+        .select("path", "length", "modificationTime") for name in (tables.EXTRACT_ROWS, tables.EXTRACT_FILES)])
+    files = found.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0]
+    return hashlib.sha256(repr((files, parameters)).encode()).hexdigest()[:12]
 
 
 @dataclass
@@ -63,14 +65,14 @@ class Refresh:
     spark: SparkSession
     source_dir: str
     store: LayerStore
-    export_dir: str
     expected_rows: int | None = None
     expected_leavers: int | None = None
     version: str | None = None
 
     def _version(self) -> str:
         if self.version is None:
-            self.version = run_id(tables.extract_files(self.spark, self.source_dir))
+            tag = input_tag(self.spark, self.source_dir, self.expected_rows, self.expected_leavers)
+            self.version = self.store.unfinished_run(tag) or f"{new_version()}-{tag}"
         return self.version
 
     def _stage(self, layer: str, build) -> DataFrame:
@@ -82,10 +84,12 @@ class Refresh:
     def raw(self) -> DataFrame:
         return self._stage("raw", lambda: ingest.land(
             tables.extract_rows(self.spark, self.source_dir),
-            tables.extract_files(self.spark, self.source_dir)))
+            tables.extract_files(self.spark, self.source_dir)).hint("rebalance"))
 
     def typed(self) -> DataFrame:
-        return self._stage("typed", lambda: ingest.type_fields(self.raw()))
+        typed = self._stage("typed", lambda: ingest.type_fields(self.raw()))
+        self._stage("load_summary", lambda: summaries.load_summary(typed))
+        return typed
 
     def gold(self) -> DataFrame:
         gold = self._stage("gold", lambda: features.enrich(self.typed()))
@@ -127,55 +131,50 @@ class Refresh:
         self._stage("source_reconciliation",
                     lambda: summaries.source_reconciliation(self.store.read("typed", v)))
 
-    def run(self) -> DataFrame:
+    def run(self, export: bool = True) -> DataFrame:
         """All stages in order; returns the stored quality report.
 
-        On a failing report the run is still published (its layers are
-        consistent with each other) but no export is written.
+        When a check fails, the run is published with its report, nothing is
+        exported and :class:`quality.QualityGateFailed` is raised.
         """
         report = self.check()
-        passed = not quality.failing_checks(report)
-        if passed:
+        if not quality.failing_checks(report):
             self.analyse()
-            gated_export(self.spark, self.store, self.export_dir, self._version())
+            if export:
+                export_tables(self.spark, self.store, self._version())
         self.store.publish(self._version())
+        quality.require_pass(report)
         return report
 
 
-def gated_export(spark: SparkSession, store: LayerStore, export_dir: str,
-                 version: str | None = None) -> DataFrame:
-    """Export Gold and three summaries as CSV, only when the stored report passes.
+def export_tables(spark: SparkSession, store: LayerStore, version: str) -> DataFrame:
+    """Export Gold and three summaries of one run as CSV; returns export_name, row_count.
 
-    Raises :class:`quality.QualityGateFailed` (writing nothing) when the report
-    is missing, empty or has a failing check.  Returns export_name, row_count.
+    Raises :class:`quality.QualityGateFailed`, writing nothing, unless the
+    run's own report passes.  Every export gets a fresh folder that the store's
+    log then names as the current one.
     """
-    try:
-        report = store.read("quality_report", version)
-    except LookupError as err:
-        raise quality.QualityGateFailed(f"no stored quality report: {err}") from None
-    quality.require_pass(report)
-    run_dir = latest_export_dir(export_dir, new=True)
+    quality.require_pass(store.read("quality_report", version))
     manifest = []
     for name, layer in EXPORTS:
         df = store.read(layer, version)
         if layer == "gold":
             df = df.drop(*hr.EXPORT_DROPPED)
-        export_csv(df, run_dir, name, single_file=(layer != "gold"))
-        written = read_export(spark, run_dir, name, df.schema).count()
-        manifest.append((name, written))
+        folder = store.new_path(name, version)
+        export_csv(df, folder, name, single_file=(layer != "gold"))
+        store.record(name, version, folder)
+        manifest.append((name, read_export(spark, folder, name, df.schema).count()))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
-def latest_export_dir(export_dir: str, new: bool = False) -> str:
-    """The folder of the newest export run (``run=<UTC time>``), or a fresh one with ``new``.
+def gated_export(spark: SparkSession, store: LayerStore) -> DataFrame:
+    """Export the published run, if its report passes; see :func:`export_tables`."""
+    version = store.published_version()
+    if version is None:
+        raise quality.QualityGateFailed("no published run with a quality report")
+    return export_tables(spark, store, version)
 
-    Run folders sort by time, so the newest one holds the current export of
-    every name; earlier runs stay untouched.
-    """
-    if new:
-        return f"{export_dir.rstrip('/')}/run={new_version()}"
-    import os
-    runs = sorted(d for d in os.listdir(export_dir) if d.startswith("run=")) if os.path.isdir(export_dir) else []
-    if not runs:
-        raise LookupError(f"no export run in {export_dir}")
-    return f"{export_dir.rstrip('/')}/{runs[-1]}"
+
+def current_export(spark: SparkSession, store: LayerStore, name: str, schema: T.StructType) -> DataFrame:
+    """The latest export of this name, wherever the store lies."""
+    return read_export(spark, store.path(name), name, schema)

@@ -37,8 +37,8 @@ def read_extract_csv(spark: SparkSession, paths: Sequence[str],
     file fails when the read is planned.  Surrounding spaces, tabs and
     no-break spaces are kept; an empty field reads as NULL.
 
-    Malformed lines are found while parsing, so the failure surfaces on the
-    first action that reads every column (for example a write or a collect).
+    Malformed lines are found while parsing.  Lines are always parsed whole, so
+    the first action fails even when it reads few columns or only counts.
     """
     paths = check_csv_paths(paths)
     return (
@@ -46,6 +46,7 @@ def read_extract_csv(spark: SparkSession, paths: Sequence[str],
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
+        .option("columnPruning", False)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')

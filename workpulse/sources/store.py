@@ -55,7 +55,12 @@ class LayerStore:
             raise ValueError(f"layer names are lower-case letters, digits and _: {layer!r}")
         return f"{self.root}/{layer}/version={version}"
 
-    def _record(self, layer: str, version: str, path: str) -> None:
+    def new_path(self, layer: str, version: str) -> str:
+        """A fresh folder for one attempt to write ``version`` of ``layer``."""
+        return f"{self.version_path(layer, version)}/attempt={uuid.uuid4().hex}"
+
+    def record(self, layer: str, version: str, path: str) -> None:
+        """Commit what an attempt wrote to ``path``."""
         now = _dt.datetime.now(_dt.timezone.utc).isoformat()
         row = [(layer, version, path, now)]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
@@ -63,23 +68,25 @@ class LayerStore:
         if self._log is not None:
             self._log.append(Row(layer=layer, version=version, path=path, committed_at=now))
 
-    def write(self, df: DataFrame, layer: str, version: str | None = None,
-              partition_by: tuple[str, ...] = ()) -> str:
+    def write(self, df: DataFrame, layer: str, version: str | None = None) -> str:
         """Store ``df`` as a new version of ``layer`` (data and schema), then commit it."""
         version = version or new_version()
         # Every attempt writes a folder of its own; the log records which one
         # is committed, so an attempt stopped half way is never read or removed.
-        path = f"{self.version_path(layer, version)}/attempt={uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._record(layer, version, path)
+        path = self.new_path(layer, version)
+        df.write.mode("errorifexists").parquet(path)
+        self.record(layer, version, path)
         return version
 
     def publish(self, version: str) -> None:
         """Mark every layer written under ``version`` as the current consistent set."""
-        self._record(PUBLISHED, version, "")
+        self.record(PUBLISHED, version, "")
+
+    def unfinished_run(self, tag: str) -> str | None:
+        """The newest version whose name ends with ``tag``, unless it has been published."""
+        runs = {r.version for r in self.commits(refresh=True) if r.version.endswith(tag)}
+        newest = max(runs, default=None)
+        return None if any(r.layer == PUBLISHED and r.version == newest for r in self.commits()) else newest
 
     def commits(self, refresh: bool = False) -> list:
         """The commit log, oldest first (a handful of metadata rows).
@@ -109,16 +116,32 @@ class LayerStore:
     def published_version(self) -> str | None:
         return self.latest_version(PUBLISHED)
 
-    def read(self, layer: str, version: str | None = None) -> DataFrame:
-        """Read a committed version of a layer, by default the latest one."""
+    def path(self, layer: str, version: str | None = None) -> str:
+        """Folder of a committed version of a layer, by default the latest one."""
         if version is None:
             version = self.latest_version(layer)
             if version is None:
                 raise LookupError(f"no committed version of layer {layer!r} in {self.root}")
         elif not self.is_committed(layer, version):
             raise LookupError(f"version {version!r} of layer {layer!r} is not committed")
-        path = [r.path for r in self.commits() if r.layer == layer and r.version == version][-1]
-        return self.spark.read.parquet(path)
+        return [r.path for r in self.commits() if r.layer == layer and r.version == version][-1]
+
+    def read(self, layer: str, version: str | None = None) -> DataFrame:
+        """Read a committed version of a layer, by default the latest one."""
+        return self.spark.read.parquet(self.path(layer, version))
+
+    def read_parts(self, layer: str) -> DataFrame:
+        """All versions of ``layer`` together, each as its last attempt wrote it.
+
+        A version named ``all-...`` holds everything before it, so reading starts there.
+        """
+        paths: dict[str, str] = {}
+        for r in self.commits(refresh=True):
+            if r.layer == layer:
+                paths = {r.version: r.path} if r.version.startswith("all-") else paths | {r.version: r.path}
+        if not paths:
+            raise LookupError(f"no committed version of layer {layer!r} in {self.root}")
+        return self.spark.read.parquet(*paths.values())
 
     def read_current(self, layer: str) -> DataFrame:
         """Read ``layer`` from the latest published run, never a half-finished one."""

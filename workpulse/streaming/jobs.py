@@ -2,13 +2,16 @@
 
 The source is a landing folder into which delivered extract files arrive as
 Parquet files of extract lines (file_id, unit_id, line_number and the 35
-source fields as text).  Every job keeps its progress in a checkpoint folder,
-so a stopped job restarts where it left off: sinks either rewrite per batch
-id (idempotent when a batch is replayed) or are Spark's own state stores.
+source fields as text).  Each batch commits one part of a layer under its own
+number, so a batch that is replayed after a stop counts once.  The list of
+delivered files is read anew for every batch, as files are listed while a
+stream runs; a file that arrives before it is listed stops the stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,8 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from workpulse import hr
 from workpulse.functions import snake_case_all
 from workpulse.operators import features, ingest, quality, versions
-from workpulse.sources.lookup import lookup_join
-from workpulse.sources.store import LayerStore
+from workpulse.sources.store import LayerStore, new_version
 
 
 def line_schema() -> T.StructType:
@@ -42,6 +44,18 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+class UnlistedFile(LookupError):
+    """Lines arrived of a file that the list of delivered files does not have yet."""
+
+
+def _listed(files: DataFrame, batch: DataFrame) -> DataFrame:
+    """``files``, after making sure that it has every file of the batch."""
+    unlisted = batch.select("file_id").distinct().join(files, "file_id", "left_anti").limit(10).collect()
+    if unlisted:
+        raise UnlistedFile(f"files arrived before they were listed: {sorted(r.file_id for r in unlisted)}")
+    return files
+
+
 def _check_arrivals(spark: SparkSession, batch: DataFrame) -> None:
     """Fail before writing when an arrived file's columns break the source-field contract."""
     for row in batch.select("_arrival").distinct().collect():  # one row per arrived file
@@ -49,36 +63,29 @@ def _check_arrivals(spark: SparkSession, batch: DataFrame) -> None:
         ingest.check_columns(snake_case_all(names))
 
 
-def bronze_append(spark: SparkSession, landing_dir: str, files: DataFrame, table_dir: str,
+def bronze_append(spark: SparkSession, landing_dir: str, files: Callable[[], DataFrame], store: LayerStore,
                   checkpoint: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Append arriving lines to the raw layer, one folder per micro-batch.
+    """Append arriving lines to the layer ``arrived_lines``.
 
-    Each batch is checked against the column contract, landed (names,
-    lineage, one load time per batch) and written to ``batch=<id>``; a
-    replayed batch rewrites its own folder, so nothing is written twice.
+    Each batch is checked against the column contract before anything is
+    written, then landed with names, lineage and one load time.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         _check_arrivals(spark, batch)
-        raw = ingest.land(batch.drop("_arrival"), files)
-        raw.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+        store.write(ingest.land(batch.drop("_arrival"), _listed(files(), batch)), "arrived_lines", f"b{batch_id:010d}")
 
     stream = line_stream(spark, landing_dir, files_per_batch)
     return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
                   available_now)
 
 
-def bronze_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The raw layer appended by :func:`bronze_append` (batch folders merged)."""
-    return spark.read.parquet(table_dir).drop("batch")
-
-
-def quality_counts(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint: str,
+def quality_counts(spark: SparkSession, landing_dir: str, store: LayerStore, checkpoint: str,
                    available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
     """Running failure counts of the row rules, plus rows_seen, kept in Spark's state store.
 
     Rows are typed as they arrive; each row becomes one (check, failed) pair
     per rule and a grouped streaming sum keeps the totals.  The complete
-    totals (one row per check) replace the stored snapshot after each batch.
+    totals (one row per check) become the latest version of ``running_quality_counts``.
     """
     typed = ingest.type_fields(ingest.land(line_stream(spark, landing_dir, files_per_batch).drop("_arrival")))
     rules = quality.row_rules()
@@ -90,64 +97,65 @@ def quality_counts(spark: SparkSession, landing_dir: str, table_dir: str, checkp
               .agg(F.sum("failed").cast("long").alias("failed_rows")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        store.write(batch, "running_quality_counts", f"b{batch_id:010d}")
 
     return _start(counts.writeStream.outputMode("complete").foreachBatch(write)
                   .option("checkpointLocation", checkpoint), available_now)
 
 
-def current_employees(spark: SparkSession, landing_dir: str, files: DataFrame, store: LayerStore,
+def current_employees(spark: SparkSession, landing_dir: str, files: Callable[[], DataFrame], store: LayerStore,
                       checkpoint: str, available_now: bool = True,
                       files_per_batch: int = 1) -> StreamingQuery:
-    """Upsert each arriving file into the stored current-employee table.
+    """Keep the latest version of each employee while files arrive, in any order.
 
-    Every batch is merged with the latest stored version by keeping, per
-    employee, the version with the largest (delivered_at, file_id,
-    line_number).  That merge is order-insensitive and idempotent, so late
-    or out-of-order files never let an older delivery overwrite a newer
-    one, and a replayed batch (same version name) changes nothing.
+    A batch writes only its own employees; :func:`current_table` picks the
+    latest version of each.  The choice does not depend on the order of
+    arrival, so late files never let an older delivery win.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        typed = ingest.type_fields(ingest.land(batch.drop("_arrival"), files)).drop("loaded_at")
-        incoming = versions.with_delivery(typed, files)
-        previous = store.read("current_employees") if store.latest_version("current_employees") else None
-        merged = versions.merge_current(previous, incoming)
-        store.write(merged, "current_employees", f"b{batch_id:010d}")
+        typed = ingest.type_fields(ingest.land(batch.drop("_arrival")))
+        incoming = versions.with_delivery(typed, _listed(files(), batch))
+        store.write(versions.latest_versions(incoming), "current_employees", f"b{batch_id:010d}")
 
     stream = line_stream(spark, landing_dir, files_per_batch)
     return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
                   available_now)
 
 
-def unit_attrition(spark: SparkSession, landing_dir: str, files: DataFrame, table_dir: str,
+def current_table(store: LayerStore) -> DataFrame:
+    """The current record of every employee."""
+    return versions.latest_versions(store.read_parts("current_employees"))
+
+
+def compact_current(store: LayerStore) -> None:
+    """Store the current records as one version, which later reads start from; run it between batches."""
+    store.write(current_table(store), "current_employees", f"all-{new_version()}")
+
+
+def unit_attrition(spark: SparkSession, landing_dir: str, files: Callable[[], DataFrame], store: LayerStore,
                    checkpoint: str, available_now: bool = True,
                    files_per_batch: int = 1) -> StreamingQuery:
-    """Running rows, leavers and distinct employees per (unit, delivery day).
+    """Running rows, leavers and employees per unit and day of delivery (UTC).
 
-    The event time is the delivery time of each row's file.  No watermark
-    drops anything: a file arriving weeks late updates its own day.  Distinct
-    employees are counted exactly by streaming deduplication on (unit, day,
-    employee), whose state is spread over the cluster by that key, feeding
-    one streaming sum together with the row events.
+    A batch writes its counts per unit, day and employee;
+    :func:`unit_attrition_table` adds them up.  A file that arrives weeks late
+    counts for its own day.
     """
-    lines = line_stream(spark, landing_dir, files_per_batch).drop("_arrival")
-    gold = features.enrich(ingest.type_fields(ingest.land(lines)))
-    delivered = files.select("file_id", F.to_date(F.col("delivered_at")).alias("delivery_date"))
-    rows = lookup_join(gold, delivered, on="file_id", how="left").select(
-        "unit_id", "delivery_date", hr.KEY, "attrition_flag")
-    row_events = rows.select("unit_id", "delivery_date", F.lit(1).alias("r"),
-                             F.col("attrition_flag").alias("a"), F.lit(0).alias("e"))
-    first_seen = (rows.filter(F.col(hr.KEY).isNotNull())
-                  .dropDuplicates(["unit_id", "delivery_date", hr.KEY])
-                  .select("unit_id", "delivery_date", F.lit(0).alias("r"), F.lit(0).alias("a"),
-                          F.lit(1).alias("e")))
-    totals = (row_events.unionByName(first_seen).groupBy("unit_id", "delivery_date")
-              .agg(F.sum("r").cast("long").alias("row_count"),
-                   F.sum("a").cast("long").alias("attritions"),
-                   F.sum("e").cast("long").alias("employees")))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("delivered_at") / 86400).cast("int"))
+        delivered = _listed(files(), batch).select("file_id", day.alias("delivery_date"))
+        gold = features.enrich(ingest.type_fields(ingest.land(batch.drop("_arrival"))))
+        counts = (gold.join(delivered, "file_id").groupBy("unit_id", "delivery_date", hr.KEY)
+                  .agg(F.count(F.lit(1)).alias("row_count"), F.sum("attrition_flag").alias("attritions")))
+        store.write(counts, "unit_day_employees", f"b{batch_id:010d}")
 
-    return _start(totals.writeStream.outputMode("complete").foreachBatch(write)
-                  .option("checkpointLocation", checkpoint), available_now)
+    stream = line_stream(spark, landing_dir, files_per_batch)
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
+                  available_now)
+
+
+def unit_attrition_table(store: LayerStore) -> DataFrame:
+    """unit_id, delivery_date, row_count, attritions and distinct employees so far."""
+    return store.read_parts("unit_day_employees").groupBy("unit_id", "delivery_date").agg(
+        F.sum("row_count").cast("long").alias("row_count"), F.sum("attritions").cast("long").alias("attritions"),
+        F.count_distinct(hr.KEY).alias("employees"))
