@@ -23,7 +23,7 @@ from workpulse.llm import range_coder
 
 BLOCK_IDS = 1 << 20
 #: Words whose ids a worker remembers; it forgets all of them when there are more.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 BLOCKS = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, data binary"
 SEPARATOR = "|"
 
