@@ -65,7 +65,8 @@ def links(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
     flips = F.array(F.lit(0).cast("long"), *[F.lit((1 << b) - (1 << 64 if b == 63 else 0)).cast("long") for b in range(64)])
-    parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes now, 65 times as many next
+    # Few bytes now, but 65 times as many rows next: more partitions than the session's keep each task small.
+    parts = 4 * int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     variants = (fingerprints.select("bits").repartition(parts, "bits").select("bits", F.explode(flips).alias("flip"))
                 .select(F.col("bits").bitwiseXOR(F.col("flip")).alias("value"), "flip"))
     met = (variants.groupBy("value").agg(F.bit_or("flip").alias("flips"), F.min(F.abs(F.signum("flip"))).alias("near"))
