@@ -22,50 +22,80 @@ from tokenizers import Tokenizer
 from workpulse.llm import range_coder
 
 BLOCK_IDS = 1 << 20
-#: Words whose ids a worker remembers; it forgets all of them when there are more.
+#: Words whose ids a worker remembers; when there are more, it forgets the half that was not used lately.
 REMEMBERED = 400_000
 BLOCKS = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, data binary"
 SEPARATOR = "|"
+CLOSING = ".,;:!?"
 
 
 class WordEncoder:
     """Encodes texts with a tokenizer that treats words between ASCII white space alone, remembering words.
 
-    Most words of a corpus come again and again.  New words are encoded together
-    in one text with a separator between them; words that hold the separator
-    are encoded one by one.
+    Most words of a corpus come again and again.  New words are encoded many at
+    a time, in one text.  Where the tokenizer marks the last id of a run of
+    letters, that mark tells words of letters apart, and where it gives closing
+    signs an id of their own, that id ends words such as ``end.``.  Other words
+    need a separator between them; those that hold it are encoded alone.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.separator, = self.ids([SEPARATOR])[0]
+        self.ends = np.zeros(1 << 16, bool)
+        if mark := getattr(self.tokenizer.model, "end_of_word_suffix", None):
+            self.ends[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+        self.closing = np.zeros(1 << 16, bool)
+        self.closing[[ids[0] for ids in self.ids(list(CLOSING)) if len(ids) == 1]] = True
 
     def ids(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, words: list[bytes]) -> None:
-        alone = [w for w in words if SEPARATOR.encode() in w]
-        for word, ids in zip(alone, self.ids([w.decode() for w in alone])):
-            self.known[word] = np.array(ids, "<u2").tobytes()
-        rest = [w for w in words if SEPARATOR.encode() not in w]
+    def remember(self, words: list[bytes], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        flat = ids.tobytes()
+        self.known.update(zip(words, [flat[a:b] for a, b in zip((2 * starts).tolist(), (2 * ends).tolist())], strict=True))
+
+    def learn(self, words: list[str]) -> None:
+        letters, closed, rest = [], [], []
+        for word in words:
+            if word.isalpha():
+                letters.append(word)
+            elif word[-1] in CLOSING and word[:-1].isalpha():
+                closed.append(word)
+            elif SEPARATOR not in word:
+                rest.append(word)
+        # A run of letters has one end at least, a closing sign one at most: with as many ends as words, each has its own.
+        for group, last in ((letters, self.ends), (closed, self.closing)):
+            for at in range(0, len(group), 1000):
+                some = group[at:at + 1000]
+                ids = np.array(self.ids([" ".join(some)])[0], "<u2")
+                ends = np.flatnonzero(last[ids]) + 1
+                if len(ends) == len(some):
+                    self.remember([w.encode() for w in some], ids, np.append(0, ends[:-1]), ends)
+                else:
+                    rest += some
         for at in range(0, len(rest), 1000):
             some = rest[at:at + 1000]
-            ids = np.array(self.ids([f" {SEPARATOR} ".join(w.decode() for w in some)])[0], "<u2")
-            ends = np.flatnonzero(ids == self.separator)
-            flat, starts = ids.tobytes(), [0, *(2 * ends + 2).tolist()]
-            self.known.update(zip(some, [flat[a:b] for a, b in zip(starts, [*(2 * ends).tolist(), len(flat)])], strict=True))
+            ids = np.array(self.ids([f" {SEPARATOR} ".join(some)])[0], "<u2")
+            ends = np.append(np.flatnonzero(ids == self.separator), len(ids))
+            self.remember([w.encode() for w in some], ids, np.append(0, ends[:-1] + 1), ends)
+        alone = [w for w in words if SEPARATOR in w]
+        for word, ids in zip(alone, self.ids(alone)):
+            self.known[word.encode()] = np.array(ids, "<u2").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Per text its ids as little-endian 16-bit integers; null counts as empty."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+        if len(self.known) > REMEMBERED // 2:
+            self.older, self.known = self.known, {}
         split = [(t or "").encode().split() for t in texts]
-        found = [list(map(self.known.get, words)) for words in split]
-        new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
-        if new:
-            self.learn(list(new))
-        return [b"".join([self.known[w] for w in words] if None in ids else ids) for words, ids in zip(split, found)]
+        new = set().union(*split) - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        if new := new - again:
+            self.learn([w.decode() for w in new])
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -132,24 +162,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 def read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Decode blocks into one row per document, with its ids as little-endian unsigned 32-bit integers."""
     for batch in batches:
-        for row in batch.to_pylist():
+        for at in range(batch.num_rows):
+            row, = batch.slice(at, 1).to_pylist()
             ids = range_coder.decode(row["data"]).astype("<u4")
             ends = np.cumsum(row["lengths"])
             starts = ends - row["lengths"]
-            n = len(ends)
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array([row["part"]] * n, pa.int32()), "block": pa.array([row["block"]] * n, pa.int32()),
-                "offset": pa.array(starts, pa.int64()), "doc_id": pa.array(row["doc_ids"], pa.int64()),
+                "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": pa.array(starts + row["first"], pa.int64()),
                 "ids": pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())})
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Documents of a token file set: doc_id, start (ids of all documents before it), ids (binary)."""
+    """Documents of a token file set: doc_id, start (ids of all documents before it), ids (binary).
+
+    Blocks get their place while they are still coded, so that only coded bytes are ever exchanged.
+    """
     blocks = spark.read.schema(BLOCKS).parquet(path)
     sizes = blocks.select("part", "block", "n_ids")
     parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = parts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before"))
     inside = F.sum("n_ids").over(W.partitionBy("part").orderBy("block")) - F.col("n_ids")
     starts = sizes.withColumn("inside", inside).join(before, "part").select("part", "block", (F.col("before") + F.col("inside")).alias("first"))
-    docs = blocks.mapInArrow(read_documents, "part int, block int, offset bigint, doc_id bigint, ids binary")
-    return docs.join(starts, ["part", "block"]).select("doc_id", (F.col("first") + F.col("offset")).alias("start"), "ids")
+    placed = blocks.join(starts, ["part", "block"]).select("first", "doc_ids", "lengths", "data")
+    return placed.mapInArrow(read_documents, "doc_id bigint, start bigint, ids binary")
