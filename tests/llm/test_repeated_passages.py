@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from workpulse.llm import repeated_passages
@@ -34,6 +35,27 @@ def test_against_counting_every_string(spark, most_fragments):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == plain(texts)
 
 
+def test_segments_do_not_change_what_is_found(monkeypatch):
+    draw = random.Random(6)
+    data = "".join(draw.choice("abcdefgh é") for _ in range(5000)) + "x" * 900
+    bitmap = np.full(1 << (repeated_passages.BITMAP_BITS - 6), 2**64 - 1, np.uint64)
+    found = lambda: (repeated_passages.text_anchors(data), repeated_passages.fragments(data, bitmap))
+    whole = found()
+    for size in (50, 333, 1000):
+        monkeypatch.setattr(repeated_passages, "SEGMENT", size)
+        assert found() == whole
+
+
+def test_texts_longer_than_a_segment(spark):
+    draw, edge = random.Random(7), repeated_passages.SEGMENT
+    text = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    shared, (first, second) = text(600), (text(edge - 300), text(edge + 70))
+    texts = {1: text(2 * edge + 1000), 2: f"{first}1{shared}2{first[:150]}", 3: f"{second}3{shared}4"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept).decode()) for r in repeated_passages.remove_repeats(docs).collect()}
+    assert found == {1: (0, 0, texts[1]), 2: (600, 1, f"{first}12{first[:150]}"), 3: (600, 1, f"{second}34")}
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = repeated_passages.remove_repeats(odd_docs).collect()
     assert len(rows) == odd_docs.count()

@@ -66,15 +66,21 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, places, mixed(pieces[places])
 
 
-def segments(text: str | None) -> Iterator[tuple[int, bytes]]:
-    """Parts of the UTF-8 text that overlap so that each passage starts in exactly one, with their positions."""
-    data = (text or "").encode("utf-8", "surrogatepass")
+def text_runs(data: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The :func:`anchors` of a text of any length, a segment at a time.
+
+    A run that goes on in the next segment is listed once, from its first start.
+    """
+    last = -1
     for at in range(0, len(data) - LENGTH + 1, SEGMENT):
-        yield at, data[at:at + SEGMENT + LENGTH - 1]
+        starts, places, names = anchors(data[at:at + SEGMENT + LENGTH - 1])
+        new = int(places[0] + at == last)
+        last = places[-1] + at
+        yield starts[new:] + at, places[new:] + at, names[new:]
 
 
 def text_anchors(text: str | None) -> list[int]:
-    found = [anchors(data)[2] for _, data in segments(text)]
+    found = [names for _, _, names in text_runs((text or "").encode("utf-8", "surrogatepass"))]
     return np.concatenate(found).view(np.int64).tolist() if found else []
 
 
@@ -86,11 +92,10 @@ def fragments(text: str | None, bitmap: np.ndarray) -> list[tuple[int, int, byte
     """
     whole = (text or "").encode("utf-8", "surrogatepass")
     found: dict[tuple[int, int, bytes], list[int]] = defaultdict(list)
-    for at, data in segments(text):
-        starts, places, names = anchors(data)
+    for starts, places, names in text_runs(whole):
         bit = names >> np.uint64(64 - BITMAP_BITS)
         seen = (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
-        for start, place, name in zip((starts[seen] + at).tolist(), (places[seen] + at).tolist(), names[seen].view(np.int64).tolist()):
+        for start, place, name in zip(starts[seen].tolist(), places[seen].tolist(), names[seen].view(np.int64).tolist()):
             found[name, place - start, whole[start:place + LENGTH]].append(place)
     return [(*key, places) for key, places in found.items()]
 
