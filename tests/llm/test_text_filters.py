@@ -105,6 +105,19 @@ def test_credentials_are_added(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_personal_data_without_exact_rules(spark):
+    # All persons, numbers, addresses and credentials are made up for the test.
+    found = {"local_phone": ["(555) 010-9999", "555-010-9999", "020 7946 0958", "01 23 45 67 89"], "id_number": ["078-05-1120"],
+             "name": ["Mary Smith", "José García", "Anna von Berg", "John Q. Public"],
+             "address": ["12 Main Street", "Hauptstraße 5", "7 rue de la Paix", "Calle Mayor 18"]}
+    cases = [(f"then we saw {value} and went on", f"{kind}:12:{12 + len(value)}") for kind, values in found.items() for value in values]
+    cases += [('the password = "correcthorse" is old', "secret:16:28"), ("password: Sw!rdfish-x\n", "secret:10:21")]
+    cases += [(text, None) for text in ("on 2024-01-05 it was", "from 1999-2003 in", "the Apache License, Version 2.0.", "see New York and Los Angeles",
+                                        "Orre Orre Orre Orre Orre", "on 5 January 2020 we", "in Chapter 5 of", "a password: please enter one", "it is 12 34 56")] * 20
+    rows = personal_data.find_personal_data(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")).collect()
+    assert {cases[r.doc_id]: r.added for r in rows} == {case: [case[1]] if case[1] else [] for case in cases}
+
+
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
 

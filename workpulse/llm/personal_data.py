@@ -1,14 +1,15 @@
-"""Personal data in texts: exact patterns, and credentials found by weak supervision.
+"""Personal data in texts: exact patterns, and what has none by weak supervision.
 
-E-mail and IP addresses, card and phone numbers have exact rules.  Passwords and
-tokens have none, so every word with a digit that no exact rule covers becomes a
-candidate.  A pattern, a word list and the context vote on each candidate.
-Expectation-maximisation estimates how reliable each voter is from how often
+E-mail and IP addresses, card and international phone numbers have exact rules.
+Credentials, national phone and identity numbers, names and street addresses
+have none, so whatever looks a little like them becomes a candidate.  Its form,
+a gazetteer and the context vote on each candidate.  For every kind,
+expectation-maximisation estimates how reliable each voter is from how often
 they agree over the whole corpus, and its probabilities train the final
-classifier, which also sees the candidate's length and characters.
+classifier, which also sees the candidate's length and a trait of its kind.
 
 A candidate is reduced to a small code of votes and traits.  Only the counts of
-these codes, a few hundred at most, reach the driver.
+these codes, a thousand or so at most, reach the driver.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workpulse.llm import personal_candidates
 from workpulse.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone")
@@ -29,10 +31,6 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+")
-#: Words that name a credential.
-NAMES = re.compile(r"(?i)(?:password|passwd|pwd|passphrase|token|secret|api_?key|access_?key|credential)")
-ASSIGNED = re.compile(r"[=:]\s{0,2}[\"']?\Z")
 
 Span = tuple[int, int]
 
@@ -68,50 +66,32 @@ def exact_spans(text: str) -> list[list[Span]]:
     return [emails(text), ips, cards, phones]
 
 
-def candidates(text: str, taken: list[Span]) -> list[tuple[int, int, int]]:
-    """(start, end, code) of words of six or more characters with a digit, outside the spans ``taken``.
-
-    The code has base 3 digits for the votes of pattern, word list and context
-    (0 no, 1 abstains, 2 yes), the length class, and whether letters and digits mix.
-    """
-    found = []
-    for m in CANDIDATE.finditer(text):
-        start, end = m.span()
-        if end - start < 6 or any(a < end and start < b for a, b in taken):
-            continue
-        word, left = m[0], text[max(0, start - 24):start]
-        mixed = not word.isdigit()
-        pattern = 2 if mixed and len(word) >= 12 else 1 if mixed else 0
-        listed = 2 if NAMES.search(left) else 0
-        context = 2 if ASSIGNED.search(left) else 0 if left[-1:].isspace() else 1
-        length = min(2, (end - start) // 12)
-        found.append((start, end, (((pattern * 3 + listed) * 3 + context) * 3 + length) * 3 + mixed))
-    return found
-
-
 def decoded(codes: np.ndarray) -> np.ndarray:
     """The five base 3 digits of each code, one row each."""
     return codes[:, None] // 3 ** np.arange(4, -1, -1) % 3
 
 
 def probabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Expectation-maximisation over two classes and independent voters; starts from the share of votes for yes."""
+    """Expectation-maximisation over two classes and independent voters; starts from the share of votes for yes.
+
+    Each voter is taken to be right a little more often than wrong, which decides where votes never differ.
+    """
     likely = np.clip(votes.mean(1) / 2, 0.05, 0.95)
     for _ in range(rounds):
         joint = []
-        for belongs in (likely, 1 - likely):
+        for belongs, prior in ((likely, (0.05, 0.1, 0.15)), (1 - likely, (0.15, 0.1, 0.05))):
             weight = counts * belongs
             share = np.full(len(votes), (weight.sum() + 1) / (counts.sum() + 2))
             for voter, answer in product(range(votes.shape[1]), range(3)):
                 same = votes[:, voter] == answer
-                share[same] *= (weight[same].sum() + 0.1) / (weight.sum() + 0.3)
+                share[same] *= (weight[same].sum() + prior[answer]) / (weight.sum() + 0.3)
             joint.append(share)
         likely = joint[0] / (joint[0] + joint[1])
     return likely
 
 
 def accepted_codes(counts: dict[int, int], threshold: float = 0.5) -> list[int]:
-    """Train the final classifier on the estimated probabilities of all codes and return those it accepts."""
+    """Train the final classifier of one kind on the estimated probabilities of its codes and return those it accepts."""
     if not counts:
         return []
     codes, number = np.array(sorted(counts)), np.array([counts[c] for c in sorted(counts)], float)
@@ -119,15 +99,16 @@ def accepted_codes(counts: dict[int, int], threshold: float = 0.5) -> list[int]:
     aim = probabilities(digits[:, :3], number)
     traits = np.concatenate([np.ones((len(codes), 1)), *(digits == v for v in range(3))], 1).astype(float)
     weights, share = np.zeros(traits.shape[1]), np.sqrt(number) / np.sqrt(number).sum()
-    for _ in range(2000):
+    for _ in range(4000):
         guess = 1 / (1 + np.exp(-traits @ weights))
-        weights -= 2.0 * (traits.T @ (share * (guess - aim)) + 1e-4 * weights)
+        weights -= 1.0 * (traits.T @ (share * (guess - aim)) + 1e-4 * weights)
     agree = (digits[:, :3] == 2).sum(1) >= 2  # one voter alone is no evidence
     return codes[(traits @ weights > np.log(threshold / (1 - threshold))) & agree].tolist()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, ``exact`` (spans ``kind:start:end`` by kind, then start) and ``added`` (the same for secrets).
+    """Per document: doc_id, ``exact`` (spans ``kind:start:end`` by kind, then start) and ``added`` (the same
+    for :data:`personal_candidates.KINDS`).
 
     Positions are code points, the end is exclusive.  Null texts count as empty.
     """
@@ -137,11 +118,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         for text in texts:
             by_kind = exact_spans(text or "")
             rows.append(([f"{kind}:{a}:{b}" for kind, spans in zip(KINDS, by_kind) for a, b in spans],
-                         [{"span": f"secret:{a}:{b}", "code": c} for a, b, c in candidates(text or "", sum(by_kind, []))]))
+                         [{"span": f"{personal_candidates.KINDS[c // personal_candidates.CODES]}:{a}:{b}", "code": c}
+                          for a, b, c in personal_candidates.candidates(text or "", sum(by_kind, []))]))
         return pd.DataFrame(rows, columns=["exact", "maybe"])
 
     found = stored(docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*"), "personal-data")
     counts = found.select(F.explode("maybe.code").alias("code")).groupBy("code").count().collect()
-    accepted = F.array(*[F.lit(c) for c in accepted_codes({r.code: r["count"] for r in counts})]).cast("array<int>")
+    by_kind = [{r.code: r["count"] for r in counts if r.code // personal_candidates.CODES == kind}
+               for kind in range(len(personal_candidates.KINDS))]
+    accepted = F.array(*[F.lit(c) for codes in by_kind for c in accepted_codes(codes)]).cast("array<int>")
     sure = F.filter("maybe", lambda m: F.array_contains(accepted, m["code"]))
     return found.select("doc_id", "exact", F.transform(sure, lambda m: m["span"]).alias("added"))
