@@ -162,9 +162,9 @@ def anchor_bitmap(texts: DataFrame) -> np.ndarray:
     twice = texts.select(F.explode(named("text")).alias("anchor")).groupBy("anchor").count().where("count > 1")
     bit = F.shiftrightunsigned("anchor", 64 - BITMAP_BITS)
     one = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - BITMAP_BITS}) & 63 as int))")
-    words = twice.groupBy(F.shiftright(bit, 6).cast("int").alias("at")).agg(F.bit_or(one).alias("bits")).toPandas()
+    words = twice.groupBy(F.shiftright(bit, 6).cast("int").alias("at")).agg(F.bit_or(one).alias("bits")).toArrow()
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
-    bitmap[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64).view(np.uint64)
+    bitmap[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return bitmap
 
 
