@@ -125,11 +125,13 @@ def test_rules_and_links(spark):
     link = lambda *hosts: "".join(f'<a class="x" HREF="https://{h}/page">' for h in hosts)
     pages = [(1, "http://Good.com/a?q", link("friend.org")), (2, "http://bad.net/es/x", link()), (3, "http://farm.org/", link("BAD.net", "bad.net")),
              (4, "http://friend.org", link()), (5, "x://www.example.com/en/1", None), (6, "x://a.example.com/en/1", None), (7, "http://notexample.com/en/", None),
-             (8, None, None), (9, "no address", None), (10, "http://alone.org/#://b.com/", None), (11, "http://farm.org/other", None)]
+             (8, None, None), (9, "no address", None), (10, "http://alone.org/#://b.com/", None), (11, "http://farm.org/other", None),
+             (12, "http://short.org/", '<a href="//bad.net/page">')]
     rows = link_trust.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).collect()
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in rows} == {
         1: ("good.com", "/a", "com/", "allow"), 2: ("bad.net", "/es/x", "net/es/", "block"), 3: ("farm.org", "/", None, "block"),
         4: ("friend.org", "", None, "allow"), 5: ("www.example.com", "/en/1", "www.example.com/en/", "allow"),
         6: ("a.example.com", "/en/1", "example.com/en/", "block"), 7: ("notexample.com", "/en/", "com/", "allow"), 8: ("", "", None, "allow"),
-        9: ("", "", None, "allow"), 10: ("alone.org", "/", None, "allow"), 11: ("farm.org", "/other", None, "block")}
+        9: ("", "", None, "allow"), 10: ("alone.org", "/", None, "allow"), 11: ("farm.org", "/other", None, "block"),
+        12: ("short.org", "/", None, "block")}
     assert link_trust.judge(spark.createDataFrame([], "page_id long, url string, html string"), RULES).count() == 0

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from workpulse.llm.storage import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LINK = r"""(?i)\shref\s*=\s*["']?[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
+LINK = r"""(?i)\shref\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -39,9 +39,9 @@ def first_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def host_links(pages: DataFrame) -> DataFrame:
-    """Distinct links (source, target) between different hosts, from the absolute addresses in ``html``."""
+    """Distinct links (source, target) between different hosts, from the addresses in ``html`` that name a host."""
     targets = F.explode(F.regexp_extract_all("html", F.lit(LINK), F.lit(1)))
-    return (pages.where(F.col("html").contains("://")).select(host_of(F.col("url")).alias("source"), targets.alias("target"))
+    return (pages.where(F.col("html").contains("//")).select(host_of(F.col("url")).alias("source"), targets.alias("target"))
             .select("source", F.translate("target", UPPER, LOWER).alias("target"))
             .where((F.col("source") != F.col("target")) & (F.col("source") != "")).distinct())
 
