@@ -25,6 +25,8 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     kept = language_id.keep_identified(odd_docs)
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == [1, 1, 2, 7, 8, 9, 10]
+    unlabelled = language_id.keep_identified(odd_docs.withColumn("lang", F.lit(None).cast("string")))
+    assert sorted(r.doc_id for r in unlabelled.collect() if r.doc_id) == [1, 1, 2, 7, 8, 9, 10]
     found = odd_docs.select(language_id.predictor(no_docs).alias("found"))
     assert {(r.found.lang, r.found.score) for r in found.collect()} == {("und", 0.0)}
     assert language_id.keep_identified(no_docs).count() == 0

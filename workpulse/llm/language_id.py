@@ -13,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Families of common languages by ISO 639-1 code; a language not listed is a family of its own.
@@ -141,7 +141,11 @@ def predictor(labelled: DataFrame, per_language: int = 400) -> Column:
     Null texts and texts without a letter get ``und`` with score 0, and so does
     everything when ``labelled`` is empty.
     """
-    model = labelled.sparkSession.sparkContext.broadcast(train(training_samples(labelled, per_language)))
+    return predicted_by(labelled.sparkSession, train(training_samples(labelled, per_language)))
+
+
+def predicted_by(spark: SparkSession, trained: LanguageModel) -> Column:
+    model = spark.sparkContext.broadcast(trained)
 
     @F.pandas_udf(PREDICTION)
     def predicted(texts: pd.Series) -> pd.DataFrame:
@@ -156,5 +160,9 @@ def keep_identified(docs: DataFrame, per_language: int = 400) -> DataFrame:
     """The rows of ``docs`` whose language can be told; columns stay as they are.
 
     Texts that are null or have no letter are rejected, whatever their label says.
+    If no row has a label to learn from, all other texts are kept.
     """
-    return docs.where(predictor(docs, per_language)["lang"] != UNKNOWN)
+    samples = training_samples(docs, per_language)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return docs.where(predicted_by(docs.sparkSession, train(samples))["lang"] != UNKNOWN)
