@@ -49,7 +49,7 @@ def find_splitters(rows: DataFrame, shards: int, pieces: int, tolerance: float,
     aims = {j: total * j / ranges for j in range(1, ranges)} if total else {}
     slack = {j: tolerance * total / (shards if j % pieces == 0 else ranges) for j in aims}
     settled: dict[int, tuple[int, int]] = {}
-    open_in = {None: (0, 0, list(aims))}  # interval: bytes and rows before it, splitters inside
+    open_in = {None: (0, 0, list(aims))} if aims else {}  # interval: bytes and rows before it, splitters inside
     seen = 0
     for bits in ROUNDS:
         if not open_in:
@@ -84,7 +84,7 @@ def find_splitters(rows: DataFrame, shards: int, pieces: int, tolerance: float,
 def shard(docs: DataFrame, shards: int = 16, pieces: int = 64, tolerance: float = 0.002, whole_group: float = 0.05) -> DataFrame:
     """``docs`` with size, shard (from 0) and slot (gapless from 0 within the shard, in key order).
 
-    Shards hold nearly the same number of bytes.  Input columns named size,
+    Shards hold nearly the same number of bytes; an empty table stays empty.  Input columns named size,
     shard or slot are replaced.  Rows that are equal in doc_id and text follow
     each other in any order.
     """
