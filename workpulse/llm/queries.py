@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.llm import (decontamination, edit_fingerprint, language_id, link_trust, mixing, near_duplicates,
-                           personal_data, repeated_passages, sharding, token_files)
+from workpulse.llm import (collocations, decontamination, edit_fingerprint, language_id, link_trust, mixing, near_duplicates,
+                           personal_data, repeated_passages, sharding, token_files, word_graph)
 from workpulse.llm.storage import fresh_path
 
 
@@ -94,3 +94,14 @@ def text_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte passages that occur elsewhere, as counts and a digest."""
     found = repeated_passages.remove_repeats(table(spark, source_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most, among those that occur 100 times."""
+    return collocations.collocations(table(spark, source_dir, "documents"), min_count=100, top=2000)
+
+
+def text_without_repeated_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without the 20-word passages that start earlier, as counts and a digest."""
+    found = word_graph.remove_repeated_windows(table(spark, source_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
