@@ -15,18 +15,19 @@ COMMON_SHARE = 0.001
 HARMLESS = 100_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], times: str | None = None) -> DataFrame:
     """Inner join of ``rows``, a stored table, with ``table``, where each value of ``keys`` occurs once.
 
     Rows with a common key never travel: the few matches of these keys are
-    broadcast.  All others are joined by a shuffle.
+    broadcast.  All others are joined by a shuffle.  ``times`` names a column of
+    ``table`` that tells how many rows have each key, which saves counting them.
     """
     keys = list(keys)
     total = rows.count()
     if total <= HARMLESS:
         return rows.join(table, keys)
-    common = stored(rows.groupBy(*keys).count().where(F.col("count") > max(HARMLESS, COMMON_SHARE * total))
-                    .drop("count"), "common-keys")
+    counts = rows.groupBy(*keys).count() if times is None else table.select(*keys, F.col(times).alias("count"))
+    common = stored(counts.where(F.col("count") > max(HARMLESS, COMMON_SHARE * total)).drop("count"), "common-keys")
     if common.isEmpty():
         return rows.join(table, keys)
     few = F.broadcast(stored(table.join(F.broadcast(common), keys), "common-matches"))

@@ -1,16 +1,15 @@
 """Removal of repeated passages by compacting a De Bruijn graph of words.
 
-Every window of ``WINDOW`` words is an edge of the graph.  Consecutive windows
-that share their smallest ``SEED``-word hash form a run; equal text gives equal
-runs, so runs stand for their windows nearly everywhere, and the shared hash
-tells where equal windows can be.  Runs whose hash occurs once are unique text
-and are never looked at again.
-
-A repeated run that is followed by the same run wherever it occurs does not
-branch.  Such runs are joined into paths along the text of their first occurrence.
-Any other occurrence of a path must then be whole, which the places of its runs in
-that document prove, and all its words but those of the first occurrence go.  Where
-passages begin or end, runs of one seed differ and are compared window by window.
+Every window of ``WINDOW`` words is an edge of the graph.  Some edges are marked,
+by their hash, and the edges from one mark to the next form a path, which is
+handled as one thing: equal text gives equal paths, wherever it stands.  Only the
+earliest occurrence of each path is looked at any further.
+
+Where passages begin, end or differ, these occurrences share some of their edges.
+Such edges also share the smallest hash of a few words in them, their seed, so only
+edges whose seed occurs twice are compared one by one.  What is then known is the
+earliest place of every edge.  It is joined to the texts, and every window at any
+other place is removed.
 """
 
 from __future__ import annotations
@@ -26,10 +25,11 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from workpulse.llm.bitmaps import bits_for, collect_bitmap, is_set, leading
-from workpulse.llm.lookup import lookup
 from workpulse.llm.storage import stored
 
-WINDOW, SEED = 20, 6
+WINDOW, SEED = 20, 12
+#: One in this many windows starts a new path.
+MARKED_ONE_IN = 32
 #: Words hashed at a time.
 SEGMENT = 1 << 20
 PLACE = np.uint64((1 << 21) - 1)
@@ -56,50 +56,101 @@ def windows_of(hashes: np.ndarray, size: int) -> np.ndarray:
         width, factor = 2 * width, factor * factor % (1 << 64)
 
 
-def text_runs(text: str | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Runs of a text, a segment at a time: first window, seed, run hash, and the hashes of all windows of the segment.
-
-    A run that crosses into the next segment is cut there; both parts keep the seed.
-    """
-    words = (text or "").encode("utf-8", "surrogatepass").split()
+def segments(words: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first word, word hashes, window hashes), a segment of a long text at a time."""
     for at in range(0, len(words) - WINDOW + 1, SEGMENT):
         some = words[at:at + SEGMENT + WINDOW - 1]
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, some), np.uint64, len(some))
-        windows, seeds = windows_of(hashes, WINDOW), windows_of(hashes, SEED)
-        least = (seeds & ~PLACE) | np.arange(len(seeds), dtype=np.uint64)
-        width, span = 1, WINDOW - SEED + 1
-        while 2 * width <= span:
-            least, width = np.minimum(least[:-width], least[width:]), 2 * width
-        least = np.minimum(least[:len(windows)], least[span - width:span - width + len(windows)])
-        starts = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-        place = np.arange(len(windows)) - np.repeat(starts, np.diff(starts, append=len(windows)))
-        runs = np.add.reduceat(mixed(windows + place.astype(np.uint64) * np.uint64(ODD)), starts)
-        yield starts + at, seeds[(least[starts] & PLACE).astype(np.int64)], runs, windows
-
-
-def seeds_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Seeds of all runs of the column ``text``; one that is cut between segments counts once."""
-    for batch in batches:
-        for text in batch.column("text"):
-            last = None
-            for _, seeds, _, _ in text_runs(text.as_py()):
-                yield pa.record_batch([seeds[int(seeds[0] == last):].view(np.int64)], ["seed"])
-                last = seeds[-1]
+        yield at, hashes, windows_of(hashes, WINDOW)
+
+
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "surrogatepass").split()
+
+
+def path_starts(windows: np.ndarray) -> np.ndarray:
+    """Where paths begin: at the first window and at every window whose hash marks it."""
+    return np.flatnonzero(np.append(True, windows[1:] % np.uint64(MARKED_ONE_IN) == 0))
 
 
-def runs_to_compare(batch: pa.RecordBatch, bitmap: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The runs of rows (doc_id, text_hash, text) whose seed may occur elsewhere, with the hash of the run after each (0: none)."""
+def paths_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The paths of rows (doc_id, text_hash, text): place and two hashes."""
     for row, text in enumerate(batch.column("text")):
-        for starts, seeds, runs, windows in text_runs(text.as_py()):
-            found = is_set(bitmap, seeds)
-            sizes = np.diff(starts - starts[0], append=len(windows))
-            offsets = np.append(0, np.cumsum(sizes[found])).astype(np.int32)
-            same = np.full(int(found.sum()), row)
-            yield pa.record_batch(
-                [batch.column("doc_id").take(pa.array(same)), batch.column("text_hash").take(pa.array(same)), seeds[found].view(np.int64),
-                 runs[found].view(np.int64), np.append(runs[1:], np.uint64(0))[found].view(np.int64), starts[found].astype(np.int32),
-                 pa.ListArray.from_arrays(offsets, windows[np.repeat(found, sizes)].view(np.int64))],
-                ["doc_id", "text_hash", "seed", "run", "next", "start", "windows"])
+        for at, _, windows in segments(words_of(text.as_py())):
+            starts = path_starts(windows)
+            place = (np.arange(len(windows)) - np.repeat(starts, np.diff(starts, append=len(windows)))).astype(np.uint64)
+            paths = np.add.reduceat(mixed(windows + place * np.uint64(ODD)), starts)
+            yield pa.record_batch([*same_text(batch, row, len(starts)), (starts + at).astype(np.int32), paths.view(np.int64),
+                                   windows[starts].astype(np.uint32).view(np.int32)], ["doc_id", "text_hash", "start", "edges", "check"])
+
+
+def first_windows(text_hash: int, at: int, hashes: np.ndarray, windows: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows of a segment on the first occurrence of their path: places in the segment, seeds and places of the seeds.
+
+    The seed of a window is the smallest hash of ``SEED`` words in it, the leftmost
+    of equal ones.  ``firsts`` is a bitmap of :func:`place_hash`.
+    """
+    starts = path_starts(windows)
+    wanted = is_set(firsts, np.uint64(text_hash % (1 << 64)) ^ ((starts + at).astype(np.uint64) << np.uint64(40)))
+    chosen = np.flatnonzero(np.repeat(wanted, np.diff(starts, append=len(windows))))
+    seeds = windows_of(hashes, SEED)
+    least = (seeds & ~PLACE) | np.arange(len(seeds), dtype=np.uint64)
+    width, span = 1, WINDOW - SEED + 1
+    while 2 * width <= span:
+        least, width = np.minimum(least[:-width], least[width:]), 2 * width
+    least = np.minimum(least[:len(windows)], least[span - width:span - width + len(windows)])[chosen]
+    places = (least & PLACE).astype(np.int64)
+    return chosen, seeds[places], places
+
+
+def seeds_of(batch: pa.RecordBatch, firsts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Seeds of windows on first occurrences, once for each place they are at."""
+    for name, text in zip(batch.column("text_hash").to_pylist(), batch.column("text")):
+        for at, hashes, windows in segments(words_of(text.as_py())):
+            _, seeds, places = first_windows(name, at, hashes, windows, firsts)
+            yield pa.record_batch([seeds[np.diff(places, prepend=-1) != 0].view(np.int64)], ["seed"])
+
+
+def windows_to_compare(batch: pa.RecordBatch, firsts: np.ndarray, repeated: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Windows on first occurrences whose seed may be on another one: place and two hashes."""
+    for row, (name, text) in enumerate(zip(batch.column("text_hash").to_pylist(), batch.column("text"))):
+        for at, hashes, windows in segments(words_of(text.as_py())):
+            chosen, seeds, _ = first_windows(name, at, hashes, windows, firsts)
+            found = is_set(repeated, seeds)
+            yield pa.record_batch([*same_text(batch, row, int(found.sum())), (chosen[found] + at).astype(np.int32), windows[chosen[found]].view(np.int64),
+                                   seeds[found].astype(np.uint32).view(np.int32)], ["doc_id", "text_hash", "start", "edges", "check"])
+
+
+def without_repeats(text: str | None, text_hash: int, earliest: np.ndarray | None, firsts: np.ndarray, repeated: np.ndarray) -> tuple[int, int, bytes]:
+    """Number of words, number removed, and the kept words, joined by one space.
+
+    A window is the earliest of its kind if it is on the first occurrence of its
+    path and was not compared, or if ``earliest`` lists it.  All others go.
+    """
+    words = words_of(text)
+    edges = np.zeros(len(words) + 1, np.int64)
+    earliest = np.sort(np.zeros(0, np.int64) if earliest is None else np.asarray(earliest, np.int64))
+    for at, hashes, windows in segments(words):
+        chosen, seeds, _ = first_windows(text_hash, at, hashes, windows, firsts)
+        later = np.ones(len(windows), bool)
+        later[chosen[~is_set(repeated, seeds)]] = False
+        later[earliest[np.searchsorted(earliest, at):np.searchsorted(earliest, at + len(windows))] - at] = False
+        places = np.flatnonzero(later) + at
+        edges[places] += 1
+        edges[places + WINDOW] -= 1
+    gone = np.cumsum(edges)[:-1] > 0
+    kept = [words[i] for i in np.flatnonzero(~gone).tolist()] if gone.any() else words
+    return len(words), len(words) - len(kept), b" ".join(kept)
+
+
+def same_text(batch: pa.RecordBatch, row: int, times: int) -> list[pa.Array]:
+    """doc_id and text_hash of one row, repeated."""
+    return [batch.column(c).take(pa.array(np.full(times, row))) for c in ("doc_id", "text_hash")]
+
+
+def place_hash(text_hash: str, start: str):
+    """A hash of a place in a text, which Spark and numpy compute alike."""
+    return F.col(text_hash).bitwiseXOR(F.shiftleft(F.col(start).cast("long"), 40))
 
 
 def gathered(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
@@ -115,75 +166,6 @@ def gathered(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
-def compact(distinct: DataFrame) -> DataFrame:
-    """(seed, run, path, offset, runs, size) of the repeated runs of ``distinct``: their place in a path without branches.
-
-    A run goes on in the next one of its first text if it does so everywhere and
-    the next one occurs as often, so nowhere without it.
-    """
-    text = W.partitionBy("first.doc_id", "first.text_hash").orderBy("first.start")
-    before = lambda c: F.lag(c).over(text)
-    joined = ((before("next") == F.col("run")) & before("one_next") & (before("n") == F.col("n"))
-              & (before("first.start") + before("size") == F.col("first.start")))
-    heads = distinct.where("n > 1").withColumn("head", F.when(F.coalesce(joined, F.lit(False)), None).otherwise(F.col("first.start")))
-    paths = heads.withColumn("path_start", F.last("head", True).over(text.rowsBetween(W.unboundedPreceding, W.currentRow)))
-    whole = W.partitionBy("first.doc_id", "first.text_hash", "path_start")
-    return paths.select("seed", "run", "size", F.struct("first.doc_id", "first.text_hash", F.col("path_start").alias("start")).alias("path"),
-                        (F.col("first.start") - F.col("path_start")).alias("offset"), F.count("*").over(whole).alias("runs"))
-
-
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, spans) of texts with windows that start earlier too, in the same text or another.
-
-    ``spans`` lists word positions start, end, start, end, ... in any order; they may overlap.
-    """
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("text is not null")
-    again = stored(texts.select("text").mapInArrow(lambda batches: gathered(seeds_of(batches)), "seed long")
-                   .groupBy("seed").count().where("count > 1").select("seed"), "seeds")
-    bits = bits_for(again.count())
-    bitmap = docs.sparkSession.sparkContext.broadcast(collect_bitmap(again.select(leading("seed", bits).alias("place")), bits))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    runs = stored(texts.mapInArrow(lambda batches: gathered(r for b in batches for r in runs_to_compare(b, bitmap.value)),
-                                   f"doc_id {id_type}, text_hash long, seed long, run long, next long, start int, windows array<long>"), "runs")
-
-    at = F.struct("doc_id", "text_hash", "start")
-    size = F.size("windows")
-    distinct = stored(runs.groupBy("seed", "run").agg(
-        F.min(at).alias("first"), F.count("*").alias("n"), F.max(size).alias("size"), F.max("next").alias("next"),
-        (F.min("next") == F.max("next")).alias("one_next")), "distinct-runs")
-    paths = stored(compact(distinct), "paths")
-    narrow = runs.select("doc_id", "text_hash", "start", "seed", "run")
-    copies = (lookup(narrow, paths, ["seed", "run"])
-              .groupBy("doc_id", "text_hash", "path", (F.col("start") - F.col("offset")).alias("start"), "runs")
-              .agg(F.count("*").alias("found"), F.max(F.col("offset") + F.col("size")).alias("size"))
-              .where((F.col("found") % F.col("runs") == 0) & (F.col("path") != at))  # repeated rows are found together
-              .select("doc_id", "text_hash", F.array("start", F.col("start") + F.col("size") + WINDOW - 1).alias("span")))
-
-    mixed_seeds = distinct.groupBy("seed").count().where("count > 1").select("seed")
-    edges = stored(lookup(distinct.select("seed", "run", "first"), mixed_seeds, ["seed"]).select("seed", "run", "first.*"), "edge-runs")
-    place = edges.select("seed", "run", F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("start").alias("_start"))
-    here = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")) & (F.col("start") == F.col("_start"))
-    windows = stored(runs.drop("next").join(place, ["seed", "run"]).where(here)
-                     .select("seed", "doc_id", "text_hash", "start", F.posexplode("windows").alias("offset", "window"))
-                     .select("seed", "window", "doc_id", "text_hash", (F.col("start") + F.col("offset")).alias("start")), "edge-windows")
-    earliest = windows.groupBy("seed", "window").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = lookup(windows, earliest, ["seed", "window"]).where(F.col("first") != at).select(
-        "doc_id", "text_hash", F.array("start", F.col("start") + WINDOW).alias("span"))
-    return copies.unionByName(later).groupBy("doc_id", "text_hash").agg(F.flatten(F.collect_list("span")).alias("spans"))
-
-
-def without_words(text: str | None, spans: np.ndarray | None) -> tuple[int, int, bytes]:
-    """Number of words, number removed, and the kept words, joined by one space."""
-    words = (text or "").encode("utf-8", "surrogatepass").split()
-    removed = 0
-    if spans is not None and len(spans):
-        edges = np.bincount(spans[::2], minlength=len(words) + 1) - np.bincount(spans[1::2], minlength=len(words) + 1)
-        gone = np.cumsum(edges)[:-1] > 0
-        removed = int(gone.sum())
-        words = [words[i] for i in np.flatnonzero(~gone).tolist()] if removed else words
-    return len(words) + removed, removed, b" ".join(words)
-
-
 def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_words, n_removed and ``kept``, the words left, joined by one space.
 
@@ -193,11 +175,34 @@ def remove_repeated_windows(docs: DataFrame) -> DataFrame:
     texts under one doc_id are ordered by their hash, and rows without a doc_id
     come first.
     """
+    rows = docs.select("doc_id", F.coalesce(F.xxhash64("text"), F.lit(0)).alias("text_hash"), "text")
+    place = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, start int"
+    context = docs.sparkSession.sparkContext
+
+    def each(cut, columns: str, *sent) -> DataFrame:
+        """``cut`` on all texts, with broadcast bitmaps that tell what to take."""
+        return rows.mapInArrow(lambda batches: gathered(found for b in batches for found in cut(b, *[s.value for s in sent])), columns)
+
+    def earliest(found: DataFrame) -> DataFrame:
+        """The earliest place of everything with equal hashes."""
+        return found.groupBy("edges", "check").agg(F.min(F.struct("doc_id", "text_hash", "start")).alias("first")).select("first.*")
+
+    def bitmap_of(hashes: DataFrame):
+        bits = bits_for(hashes.count(), each=16)
+        return context.broadcast(collect_bitmap(hashes.select(leading("hash", bits).alias("place")), bits))
+
+    firsts = bitmap_of(stored(earliest(each(paths_of, f"{place}, edges long, check int"))
+                              .select(place_hash("text_hash", "start").alias("hash")), "first-paths"))
+    repeated = bitmap_of(stored(each(seeds_of, "seed long", firsts).groupBy("seed").count().where("count > 1")
+                                .select(F.col("seed").alias("hash")), "repeated-seeds"))
+    windows = earliest(each(windows_to_compare, f"{place}, edges long, check int", firsts, repeated))
+    listed = stored(windows.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+                    .agg(F.collect_list("start").alias("earliest")), "first-windows")
+
     @F.pandas_udf("n_words bigint, n_removed bigint, kept binary")
-    def cleaned(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(list(map(without_words, texts, spans)), columns=["n_words", "n_removed", "kept"])
+    def cleaned(texts: pd.Series, names: pd.Series, places: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([without_repeats(*row, firsts.value, repeated.value) for row in zip(texts, names, places)],
+                            columns=["n_words", "n_removed", "kept"])
 
-    spans = repeated_spans(docs).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    found = rows.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
-    return found.select("doc_id", cleaned("text", "spans").alias("left")).select("doc_id", "left.*")
+    found = rows.join(listed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
+    return found.select("doc_id", cleaned("text", "text_hash", "earliest").alias("left")).select("doc_id", "left.*")
