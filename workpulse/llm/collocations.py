@@ -191,6 +191,8 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, absorbe
               .groupBy("lang", "whole").agg(F.max("f").alias("longer")))
     kept = lowest.join(longer, ["lang", "whole"], "left").where(
         F.col("longer").isNull() | (F.col("longer") * 100 < F.col("a") * absorbed_at))
-    best = W.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "whole")
-    return (kept.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    best = [F.desc("cut.score"), F.desc("a"), F.asc("whole")]
+    dealt = kept.withColumn("part", F.crc32("whole") % 64)  # the best of each part first, so that no task gets a whole language
+    leading_ones = dealt.withColumn("rank", F.row_number().over(W.partitionBy("lang", "part").orderBy(*best))).where(F.col("rank") <= top)
+    return (leading_ones.withColumn("rank", F.row_number().over(W.partitionBy("lang").orderBy(*best))).where(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("long").alias("rank"), F.col("whole").alias("phrase"), "a", "cut.l", "cut.r", "n", "cut.score"))
