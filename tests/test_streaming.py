@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from workpulse.sources import tables
@@ -50,8 +50,16 @@ def test_a_correction_listed_after_the_start_wins(spark, delivery):
     query.processAllAvailable()
     query.stop()
     assert [(r.monthly_income, r.source_file) for r in streams.current_table(store).collect()] == [(200, "file2.csv")]
-    streams.compact_current(store)
-    assert streams.current_table(store).first().monthly_income == 200
+
+
+def test_a_second_stream_adds_to_the_table(spark, delivery):
+    work, files, deliver = delivery
+    store = LayerStore(spark, f"{work}/store")
+    deliver(1, 100, "2026-07-01 12:00:00Z")
+    deliver(2, 200, "2026-08-01 12:00:00Z")
+    for checkpoint in ("first", "second", "second"):     # the last one goes on where the second stopped
+        streams.bronze_append(spark, f"{work}/landing", files, store, f"{work}/{checkpoint}").awaitTermination()
+    assert sorted(r.file_id for r in store.read_batches("arrived_lines").collect()) == [1, 1, 2, 2]
 
 
 def test_unlisted_files_and_wrong_columns_stop_the_stream(spark, delivery):
@@ -62,7 +70,8 @@ def test_unlisted_files_and_wrong_columns_stop_the_stream(spark, delivery):
         streams.bronze_append(spark, f"{work}/landing", files, store, f"{work}/first").awaitTermination()
     with pytest.raises(StreamingQueryException, match="before they were listed"):
         streams.unit_attrition(spark, f"{work}/landing", lambda: files().where("file_id > 1"), store, f"{work}/second").awaitTermination()
-    assert store.commits(refresh=True) == []
+    with pytest.raises(AnalysisException):
+        store.read_batches("arrived_lines")
 
 
 def test_days_are_utc_in_any_session(spark, delivery):

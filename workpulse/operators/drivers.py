@@ -1,24 +1,21 @@
 """Attrition drivers: attrition per category of many dimensions, as lift over a baseline.
 
-All dimensions are computed in one pass.  Each Gold row is expanded into one
-(dimension, category) row per dimension inside the scan stage, followed by
-the two-level aggregate of :func:`workpulse.operators.aggregates.summarize`.
-That replaces a union of one aggregation per dimension (one scan each) with a
-single scan.  The baseline needs no extra pass and no value collected to the
-driver: every dimension covers every row, so summing a dimension's leavers
-and rows over its categories gives the baseline, computed with a window over
-the small aggregated result.
+All dimensions come from one scan.  Employees are first reduced to profiles
+(:mod:`workpulse.operators.segments`), each of which then counts in its category
+of every dimension.  The baseline needs no pass of its own: every dimension covers
+every row, so a window over the small result adds it up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workpulse import hr
-from workpulse.operators import aggregates as A
+from workpulse.operators.segments import as_text, count_segments, profiles
 
 DRIVER_MEANS = (
     ("average_monthly_income", "monthly_income"),
@@ -27,49 +24,6 @@ DRIVER_MEANS = (
 )
 
 
-def stack_dimensions(df: DataFrame, dimensions: Sequence[tuple[str, str]],
-                     keep: Sequence[str]) -> DataFrame:
-    """One row per input row and dimension: ``keep`` columns, ``dimension`` and ``category``.
-
-    ``category`` is the dimension's value as text; NULL stays NULL and forms a
-    category of its own.
-    """
-    pairs = F.array(*[
-        F.struct(F.lit(name).alias("dimension"), F.col(column).cast("string").alias("category"))
-        for name, column in dimensions
-    ])
-    return df.select(*keep, F.inline(pairs))
-
-
-def _tagger(name: str):
-    """Element function pairing a category with its dimension name (one argument only:
-    a two-argument function would receive the element index)."""
-    def tag(s):
-        return F.struct(F.lit(name).alias("dimension"), s["c"].alias("category"))
-    return tag
-
-
-def distinct_per_category(df: DataFrame, dimensions: Sequence[tuple[str, str]],
-                          within: Sequence[str] = (), key: str = hr.KEY) -> DataFrame:
-    """Exact distinct non-NULL keys per (within..., dimension, category).
-
-    Rows are first reduced per key: one row per (within..., key) with the set
-    of categories the key takes in each dimension (partial sets merge
-    map-side, so a key with very many rows is no hot spot).  That is one
-    shuffle of about one narrow row per employee instead of one per employee
-    and dimension.  Each key then contributes 1 to every category in its sets,
-    counted with map-side partial sums.
-    """
-    within = list(within)
-    sets = [F.collect_set(F.struct(F.col(column).cast("string").alias("c"))).alias(f"_s{i}")
-            for i, (_, column) in enumerate(dimensions)]
-    per_key = df.filter(F.col(key).isNotNull()).groupBy(*within, key).agg(*sets)
-    pairs = F.concat(*[F.transform(F.col(f"_s{i}"), _tagger(name))
-                       for i, (name, _) in enumerate(dimensions)])
-    return (per_key.select(*within, F.inline(pairs))
-            .groupBy(*within, "dimension", "category").agg(F.count(F.lit(1)).alias("headcount")))
-
-
 def segment_lift(gold: DataFrame, dimensions: Sequence[tuple[str, str]] = hr.DIMENSIONS,
                  within: Sequence[str] = (), baseline_name: str = "company_attrition_rate",
                  means: Sequence[tuple[str, str]] = DRIVER_MEANS) -> DataFrame:
@@ -79,40 +33,22 @@ def segment_lift(gold: DataFrame, dimensions: Sequence[tuple[str, str]] = hr.DIM
     ``attrition_flag``; attrition_rate is its mean over rows.  The baseline is
     the mean over all rows (of the ``within`` group, when given); lift is
     rate ÷ baseline, NULL when the baseline is 0.  Unrounded.
-
-    Row statistics come from the stacked rows with map-side partial sums
-    (a shuffle of one small record per category and partition); headcounts
-    from :func:`distinct_per_category`; the two small results are joined on
-    (within..., dimension, category), NULL category matching NULL.
     """
     within = list(within)
-    keep = [*within, "attrition_flag", *{c for _, c in means}]
-    stacked = stack_dimensions(gold, dimensions, keep)
-    stats = A.summarize(stacked, [*within, "dimension", "category"], [
-        A.total("attritions", "attrition_flag"),
-        A.rows("_rows"),
-        *[A.mean(name, column) for name, column in means],
-    ])
-    heads = distinct_per_category(gold, dimensions, within).select(
-        *[F.col(c).alias(f"_h_{c}") for c in (*within, "dimension", "category")], "headcount")
-    cond = F.col("dimension") == F.col("_h_dimension")
-    cond = cond & F.col("category").eqNullSafe(F.col("_h_category"))
-    for c in within:
-        cond = cond & (F.col(c) == F.col(f"_h_{c}"))
-    joined = stats.join(heads, cond, "left").withColumn(
-        "headcount", F.coalesce(F.col("headcount"), F.lit(0)).cast("long"))
+    sums = {"attritions": F.col("attrition_flag")}
+    for _, column in means:
+        sums |= {f"_sum_{column}": F.col(column).cast("double"), f"_n_{column}": F.col(column).isNotNull().cast("long")}
+    found = profiles(gold, [*within, *[c for _, c in dimensions]], sums)
+    dealt = found.select(*within, "alone", "who", "row_count", *sums, F.inline(F.array(*as_text(dimensions))))
+    counted = count_segments(dealt, [*within, "dimension", "category"], list(sums))
     whole = Window.partitionBy(*within, "dimension")
-    baseline = F.try_divide(F.sum("attritions").over(whole).cast("double"), F.sum("_rows").over(whole))
-    rated = joined.select(
-        *within, "dimension", "category", "headcount", "attritions",
-        F.try_divide(F.col("attritions").cast("double"), F.col("_rows")).alias("attrition_rate"),
-        baseline.alias(baseline_name),
-        *[name for name, _ in means],
-    )
+    ratio = lambda up, down: F.try_divide(F.col(up).cast("double"), F.col(down))
+    baseline = F.try_divide(F.sum("attritions").over(whole).cast("double"), F.sum("row_count").over(whole))
+    rated = counted.withColumns({"attrition_rate": ratio("attritions", "row_count"), baseline_name: baseline})
     return rated.select(
         *within, "dimension", "category", "headcount", "attritions", "attrition_rate", baseline_name,
-        F.try_divide(F.col("attrition_rate"), F.col(baseline_name)).alias("attrition_lift"),
-        *[name for name, _ in means],
+        ratio("attrition_rate", baseline_name).alias("attrition_lift"),
+        *[ratio(f"_sum_{column}", f"_n_{column}").alias(name) for name, column in means],
     )
 
 
@@ -126,13 +62,41 @@ def unit_driver_lift(gold: DataFrame) -> DataFrame:
     return segment_lift(gold, within=["unit_id"], baseline_name="unit_attrition_rate", means=())
 
 
+def segment_pairs(gold: DataFrame, dimensions: Sequence[tuple[str, str]] = hr.DIMENSIONS,
+                  min_headcount: int = hr.MIN_SEGMENT_SIZE) -> DataFrame:
+    """Every combination of two dimensions' categories with enough employees, highest attrition lift first.
+
+    ``higher_single_rate`` is the larger attrition rate of the two categories
+    alone; a combination below it adds nothing to what one category tells.  Pairs
+    are dealt out from employee profiles and merged before they are shuffled.
+    """
+    found = profiles(gold, [c for _, c in dimensions], {"attritions": F.col("attrition_flag")})
+    pairs = F.array(*[F.struct(F.lit(a).alias("dimension_1"), F.col(x).cast("string").alias("category_1"),
+                               F.lit(b).alias("dimension_2"), F.col(y).cast("string").alias("category_2"))
+                      for (a, x), (b, y) in combinations(dimensions, 2)])
+    counted = count_segments(found.select("alone", "who", "row_count", "attritions", F.inline(pairs)),
+                             ["dimension_1", "category_1", "dimension_2", "category_2"], ["attritions"])
+    rated = counted.where(F.col("headcount") >= min_headcount).withColumn(
+        "attrition_rate", F.try_divide(F.col("attritions").cast("double"), F.col("row_count")))
+    single = segment_lift(gold, dimensions, means=())
+    for i in (1, 2):
+        alone = single.select(F.col("dimension").alias("_d"), F.col("category").alias("_c"), F.col("attrition_rate").alias(f"rate_{i}"),
+                              F.col("company_attrition_rate").alias(f"company_{i}"))
+        same = (F.col(f"dimension_{i}") == F.col("_d")) & F.col(f"category_{i}").eqNullSafe(F.col("_c"))
+        rated = rated.join(alone, same).drop("_d", "_c")
+    return rated.select("dimension_1", "category_1", "dimension_2", "category_2", "headcount", "attritions", "attrition_rate",
+                        F.try_divide("attrition_rate", "company_1").alias("attrition_lift"),
+                        F.greatest("rate_1", "rate_2").alias("higher_single_rate")
+                        ).orderBy(F.desc("attrition_lift"), F.desc("headcount"))
+
+
 def approx_headcount_by_dimension(gold: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per (dimension, category): exact row count and a HyperLogLog++ distinct headcount.
 
     The sketch is merged map-side, so the only shuffle carries one small
     sketch per category and partition, whatever the number of employees.
     """
-    stacked = stack_dimensions(gold, hr.DIMENSIONS, [hr.KEY])
+    stacked = gold.select(hr.KEY, F.inline(F.array(*as_text(hr.DIMENSIONS))))
     return stacked.groupBy("dimension", "category").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.approx_count_distinct(hr.KEY, rsd).alias("approx_headcount"),

@@ -13,8 +13,8 @@ Conventions of dashboard measures:
 * A measure may override a column: its own condition on that column replaces
   any slicer on it, and when the column is a grouping column the measure is
   computed without it and joined back on the remaining keys (null-safe).
-  The overtime and non-overtime attrition rates work this way, so they are
-  comparable on every row of a breakdown by overtime.
+  So the overtime and non-overtime attrition rates are comparable on every row
+  of a breakdown by overtime, and leavers are counted under a slicer on stayers.
 * With a grouping, groups whose measures are all NULL are left out.
 """
 
@@ -64,8 +64,8 @@ class Measure:
 
 
 def _count(*conditions) -> Base:
-    """Employees under conditions; a condition on overtime replaces the context's own."""
-    return Base("distinct", conditions=conditions, overrides=frozenset(c for c, _, _ in conditions if c == "over_time"))
+    """Employees under conditions, each of which replaces the context's own on its column."""
+    return Base("distinct", conditions=conditions, overrides=frozenset(c for c, _, _ in conditions))
 
 
 def _ratio(b: Mapping[str, Column]) -> Column:

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workpulse import hr
-from workpulse.operators import (analyses, controls, drivers, factor_model, features, ingest,
-                                 measures, quality, reports, summaries, versions)
+from workpulse.operators import (analyses, controls, drivers, factor_model, features, groups, ingest, measures, quality,
+                                 reports, restatements, spelling, summaries, versions, views)
 from workpulse.operators import quarantine as screening
 from workpulse.plans.layers import drivers_table, gold_layer, typed_layer
+from workpulse.plans import publish
 from workpulse.plans.refresh import MANIFEST_SCHEMA, Refresh, gated_export
 from workpulse.sources import tables
-from workpulse.sources.store import LayerStore, new_version
+from workpulse.sources.store import LayerStore
 from workpulse.sources.workspace import store_root
 
 
@@ -63,6 +64,18 @@ def factor_score(spark: SparkSession, source_dir: str) -> DataFrame:
          "descriptive_indicator_is_predictive"])
 
 
+def standardised_employees(spark, source_dir):
+    """The typed table with one spelling for each text category; the spellings that changed are stored."""
+    store = layer_store(spark, source_dir)
+    version = store.write(spelling.changed_spellings(typed_layer(spark, source_dir)), "changed_spellings")
+    return spelling.standardise(typed_layer(spark, source_dir, lineage=True), store.read("changed_spellings", version))
+
+
+def raw_sample(spark, source_dir, rows=10):
+    """Some extract lines as delivered: the source fields under their own names, nothing changed."""
+    return analyses.sample_rows(tables.extract_rows(spark, source_dir).select(*hr.SOURCE_FIELDS), rows)
+
+
 def first_employees(spark: SparkSession, source_dir: str) -> DataFrame:
     return analyses.first_rows(typed_layer(spark, source_dir, lineage=True), 20)
 
@@ -149,6 +162,26 @@ def unit_driver_lift(spark, source_dir):
     return drivers.unit_driver_lift(gold_layer(spark, source_dir))
 
 
+def segment_pair_search(spark, source_dir):
+    """Combinations of two dimensions' categories by attrition lift, to see what to look into first."""
+    return drivers.segment_pairs(gold_layer(spark, source_dir))
+
+
+def fairness_monitoring(spark, source_dir):
+    """Outcomes of gender, marital status and age groups, beside those of peers in the same jobs."""
+    return groups.fairness(gold_layer(spark, source_dir))
+
+
+def privacy_review(spark, source_dir):
+    """Slicer selections that cover so few employees that their figures could reveal individuals."""
+    return groups.revealing_selections(gold_layer(spark, source_dir))
+
+
+def workforce_restatements(spark, source_dir):
+    """What each delivered file changed in the reported headcount, attrition and income."""
+    return restatements.restatements(typed_layer(spark, source_dir), tables.extract_files(spark, source_dir))
+
+
 def approx_headcount_by_dimension(spark, source_dir):
     return drivers.approx_headcount_by_dimension(gold_layer(spark, source_dir))
 
@@ -219,6 +252,11 @@ def saved_view_measures(spark, source_dir):
                                        tables.report_views(spark, source_dir))
 
 
+def saved_view_dashboards(spark, source_dir):
+    """The data behind every dashboard visual under each saved slicer selection."""
+    return views.saved_view_dashboards(gold_layer(spark, source_dir), tables.report_views(spark, source_dir))
+
+
 def measure_evaluation_any_context(spark, source_dir, measure_names=None, by=("department",),
                                    filters=None):
     """Any named measures under any grouping and slicers (default: all Gold measures, per department).
@@ -358,24 +396,29 @@ def end_to_end_refresh(spark, source_dir, expected_rows=None, expected_leavers=N
     return _reported(Refresh(spark, source_dir, layer_store(spark, source_dir), expected_rows, expected_leavers))
 
 
+def publish_workforce(spark, source_dir, expected_rows=None, expected_leavers=None):
+    """Publish a clean current workforce; when a check fails, earlier exports stay and no row is returned."""
+    store = LayerStore(spark, store_root(spark, source_dir, "clean-workforce"))
+    try:
+        return publish.publish_workforce(spark, source_dir, store, expected_rows, expected_leavers)
+    except quality.QualityGateFailed:
+        return spark.createDataFrame([], "export_name string, row_count long, headcount long, attritions long")
+
+
 # ---- versions and screening ---------------------------------------------------------------
 
 def current_employees_upsert(spark, source_dir, file_ids=None):
     """Merge delivered versions into the stored current employees; returns the current record of each.
 
-    With ``file_ids`` only these deliveries are merged, and only their versions
-    are written; without, all are, and the stored table is rewritten as one.
+    ``file_ids`` restricts the merge to these deliveries; by default all take part.
     """
     store = layer_store(spark, source_dir)
-    files = tables.extract_files(spark, source_dir)
     rows = typed_layer(spark, source_dir)
     if file_ids is not None:
-        batch = versions.with_delivery(rows.filter(F.col("file_id").isin(list(file_ids))), files)
-        store.write(versions.latest_versions(batch), "current_employees")
-        return versions.latest_versions(store.read_parts("current_employees"))
-    known = store.latest_version("current_employees") is not None
-    merged = versions.merge_current(store.read_parts("current_employees") if known else None, versions.with_delivery(rows, files))
-    return store.read("current_employees", store.write(merged, "current_employees", f"all-{new_version()}"))
+        rows = rows.filter(F.col("file_id").isin(list(file_ids)))
+    known = store.read("current_employees") if store.latest_version("current_employees") else None
+    merged = versions.merge_current(known, versions.with_delivery(rows, tables.extract_files(spark, source_dir)))
+    return store.read("current_employees", store.write(merged, "current_employees"))
 
 
 def employee_version_history(spark, source_dir):

@@ -23,7 +23,7 @@ from workpulse import hr
 from workpulse.operators import analyses, drivers, features, ingest, quality, summaries
 from workpulse.sources import tables
 from workpulse.sources.export import export_csv, read_export
-from workpulse.sources.store import LayerStore, new_version
+from workpulse.sources.store import PUBLISHED, LayerStore, new_version
 
 # Export name -> stored layer it comes from.
 EXPORTS = (
@@ -33,6 +33,8 @@ EXPORTS = (
     ("hr_job_role_summary", "job_role_summary"),
 )
 
+EXPORTED = "exports"
+
 ANALYSES = {
     "executive_kpis": analyses.executive_kpis,
     "department_analysis": analyses.department_analysis,
@@ -102,13 +104,17 @@ class Refresh:
     def expected(self) -> DataFrame:
         if self.expected_rows is not None and self.expected_leavers is not None:
             return quality.fixed_totals(self.spark, self.expected_rows, self.expected_leavers)
-        declared = quality.expected_totals(tables.extract_files(self.spark, self.source_dir))
+        declared = self.control_totals()
         if self.expected_rows is not None:
             declared = declared.withColumn("expected_rows", F.lit(self.expected_rows).cast("long"))
         if self.expected_leavers is not None:
             declared = declared.withColumn("expected_leavers", F.lit(self.expected_leavers).cast("long"))
         return declared
 
+    def control_totals(self) -> DataFrame:
+        """expected_rows and expected_leavers where the caller gave none: what the senders declared."""
+        return quality.expected_totals(tables.extract_files(self.spark, self.source_dir))
+
     def check(self) -> DataFrame:
         """Run the checks on the stored layers and store the report (before any gate decision)."""
         v = self._version()
@@ -151,19 +157,19 @@ def export_tables(spark: SparkSession, store: LayerStore, version: str) -> DataF
     """Export Gold and three summaries of one run as CSV; returns export_name, row_count.
 
     Raises :class:`quality.QualityGateFailed`, writing nothing, unless the
-    run's own report passes.  Every export gets a fresh folder that the store's
-    log then names as the current one.
+    run's own report passes.  All exports go to one fresh folder, which becomes the
+    current one in a single step once it is complete.
     """
     quality.require_pass(store.read("quality_report", version))
     manifest = []
+    folder = store.new_path(EXPORTED, version)
     for name, layer in EXPORTS:
         df = store.read(layer, version)
         if layer == "gold":
             df = df.drop(*hr.EXPORT_DROPPED)
-        folder = store.new_path(name, version)
         export_csv(df, folder, name, single_file=(layer != "gold"))
-        store.record(name, version, folder)
         manifest.append((name, read_export(spark, folder, name, df.schema).count()))
+    store.record(EXPORTED, version, folder)
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)
 
 
@@ -176,5 +182,10 @@ def gated_export(spark: SparkSession, store: LayerStore) -> DataFrame:
 
 
 def current_export(spark: SparkSession, store: LayerStore, name: str, schema: T.StructType) -> DataFrame:
-    """The latest export of this name, wherever the store lies."""
-    return read_export(spark, store.path(name), name, schema)
+    """The export of this name that belongs to the latest published run with exports."""
+    log = store.commits(refresh=True)
+    published = {r.version for r in log if r.layer == PUBLISHED}
+    folders = [r.path for r in log if r.layer == EXPORTED and r.version in published]
+    if not folders:
+        raise LookupError(f"no published run has exports in {store.root}")
+    return read_export(spark, folders[-1], name, schema)

@@ -4,8 +4,12 @@ Each write lands in a fresh directory of its own
 (``<root>/<layer>/version=<v>/attempt=<id>``) and only then is recorded in
 the commit log (``<root>/_commits``).  Readers resolve a layer through the
 log, so a write that was stopped half way is never seen, and a re-run of the
-same version writes a new attempt instead of removing anything.  A refresh run records a final ``published`` entry; the layers of
-the latest published run are the current, mutually consistent set.
+same version writes a new attempt instead of removing anything.  A refresh run
+records a final ``published`` entry; the layers of the latest published run are
+the current, mutually consistent set.
+
+Tables that streams add to are plain partitioned Parquet tables, one partition
+for each stream and batch, and have no entries in the log.
 
 The root should be a shared folder (for example the session's checkpoint
 directory or a warehouse path); nothing here uses machine-local storage.
@@ -20,6 +24,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
@@ -130,18 +135,17 @@ class LayerStore:
         """Read a committed version of a layer, by default the latest one."""
         return self.spark.read.parquet(self.path(layer, version))
 
-    def read_parts(self, layer: str) -> DataFrame:
-        """All versions of ``layer`` together, each as its last attempt wrote it.
+    def write_batch(self, df: DataFrame, table: str, stream: str, batch: int) -> None:
+        """Store a batch of a stream as a partition of ``table``; run again, it replaces itself and nothing else."""
+        (df.withColumn("stream", F.lit(stream)).withColumn("batch", F.lit(batch)).write.partitionBy("stream", "batch")
+         .mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.batches_path(table)))
 
-        A version named ``all-...`` holds everything before it, so reading starts there.
-        """
-        paths: dict[str, str] = {}
-        for r in self.commits(refresh=True):
-            if r.layer == layer:
-                paths = {r.version: r.path} if r.version.startswith("all-") else paths | {r.version: r.path}
-        if not paths:
-            raise LookupError(f"no committed version of layer {layer!r} in {self.root}")
-        return self.spark.read.parquet(*paths.values())
+    def batches_path(self, table: str) -> str:
+        return self.version_path(table, "batches")
+
+    def read_batches(self, table: str) -> DataFrame:
+        """All batches of all streams into ``table``, as one Parquet table."""
+        return self.spark.read.parquet(self.batches_path(table)).drop("stream", "batch")
 
     def read_current(self, layer: str) -> DataFrame:
         """Read ``layer`` from the latest published run, never a half-finished one."""

@@ -2,8 +2,9 @@
 
 The source is a landing folder into which delivered extract files arrive as
 Parquet files of extract lines (file_id, unit_id, line_number and the 35
-source fields as text).  Each batch commits one part of a layer under its own
-number, so a batch that is replayed after a stop counts once.  The list of
+source fields as text).  Each batch is a partition of its table, named for the
+stream and the batch, so a batch that is replayed after a stop counts once and
+several streams can add to one table.  The list of
 delivered files is read anew for every batch, as files are listed while a
 stream runs; a file that arrives before it is listed stops the stream.
 """
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from workpulse import hr
 from workpulse.functions import snake_case_all
 from workpulse.operators import features, ingest, quality, versions
-from workpulse.sources.store import LayerStore, new_version
+from workpulse.sources.store import LayerStore
 
 
 def line_schema() -> T.StructType:
@@ -44,6 +45,11 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity that Spark keeps with a stream's checkpoint: the same after a restart, another for a new stream."""
+    return spark.read.json(f"{checkpoint}/metadata").first().id
+
+
 class UnlistedFile(LookupError):
     """Lines arrived of a file that the list of delivered files does not have yet."""
 
@@ -65,14 +71,14 @@ def _check_arrivals(spark: SparkSession, batch: DataFrame) -> None:
 
 def bronze_append(spark: SparkSession, landing_dir: str, files: Callable[[], DataFrame], store: LayerStore,
                   checkpoint: str, available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Append arriving lines to the layer ``arrived_lines``.
+    """Append arriving lines to the table ``arrived_lines``.
 
     Each batch is checked against the column contract before anything is
     written, then landed with names, lineage and one load time.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         _check_arrivals(spark, batch)
-        store.write(ingest.land(batch.drop("_arrival"), _listed(files(), batch)), "arrived_lines", f"b{batch_id:010d}")
+        store.write_batch(ingest.land(batch.drop("_arrival"), _listed(files(), batch)), "arrived_lines", stream_id(spark, checkpoint), batch_id)
 
     stream = line_stream(spark, landing_dir, files_per_batch)
     return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
@@ -85,7 +91,7 @@ def quality_counts(spark: SparkSession, landing_dir: str, store: LayerStore, che
 
     Rows are typed as they arrive; each row becomes one (check, failed) pair
     per rule and a grouped streaming sum keeps the totals.  The complete
-    totals (one row per check) become the latest version of ``running_quality_counts``.
+    totals (one row per check) replace those of the batch before; :func:`quality_table` reads them.
     """
     typed = ingest.type_fields(ingest.land(line_stream(spark, landing_dir, files_per_batch).drop("_arrival")))
     rules = quality.row_rules()
@@ -97,12 +103,17 @@ def quality_counts(spark: SparkSession, landing_dir: str, store: LayerStore, che
               .agg(F.sum("failed").cast("long").alias("failed_rows")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, "running_quality_counts", f"b{batch_id:010d}")
+        store.write_batch(batch, "running_quality_counts", stream_id(spark, checkpoint), 0)
 
     return _start(counts.writeStream.outputMode("complete").foreachBatch(write)
                   .option("checkpointLocation", checkpoint), available_now)
 
 
+def quality_table(store: LayerStore) -> DataFrame:
+    """check_name and failed_rows so far, over all streams."""
+    return store.read_batches("running_quality_counts").groupBy("check_name").agg(F.sum("failed_rows").alias("failed_rows"))
+
+
 def current_employees(spark: SparkSession, landing_dir: str, files: Callable[[], DataFrame], store: LayerStore,
                       checkpoint: str, available_now: bool = True,
                       files_per_batch: int = 1) -> StreamingQuery:
@@ -115,7 +126,7 @@ def current_employees(spark: SparkSession, landing_dir: str, files: Callable[[],
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = ingest.type_fields(ingest.land(batch.drop("_arrival")))
         incoming = versions.with_delivery(typed, _listed(files(), batch))
-        store.write(versions.latest_versions(incoming), "current_employees", f"b{batch_id:010d}")
+        store.write_batch(versions.latest_versions(incoming), "arrived_employees", stream_id(spark, checkpoint), batch_id)
 
     stream = line_stream(spark, landing_dir, files_per_batch)
     return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
@@ -124,12 +135,7 @@ def current_employees(spark: SparkSession, landing_dir: str, files: Callable[[],
 
 def current_table(store: LayerStore) -> DataFrame:
     """The current record of every employee."""
-    return versions.latest_versions(store.read_parts("current_employees"))
-
-
-def compact_current(store: LayerStore) -> None:
-    """Store the current records as one version, which later reads start from; run it between batches."""
-    store.write(current_table(store), "current_employees", f"all-{new_version()}")
+    return versions.latest_versions(store.read_batches("arrived_employees"))
 
 
 def unit_attrition(spark: SparkSession, landing_dir: str, files: Callable[[], DataFrame], store: LayerStore,
@@ -147,7 +153,7 @@ def unit_attrition(spark: SparkSession, landing_dir: str, files: Callable[[], Da
         gold = features.enrich(ingest.type_fields(ingest.land(batch.drop("_arrival"))))
         counts = (gold.join(delivered, "file_id").groupBy("unit_id", "delivery_date", hr.KEY)
                   .agg(F.count(F.lit(1)).alias("row_count"), F.sum("attrition_flag").alias("attritions")))
-        store.write(counts, "unit_day_employees", f"b{batch_id:010d}")
+        store.write_batch(counts, "unit_day_employees", stream_id(spark, checkpoint), batch_id)
 
     stream = line_stream(spark, landing_dir, files_per_batch)
     return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
@@ -156,6 +162,6 @@ def unit_attrition(spark: SparkSession, landing_dir: str, files: Callable[[], Da
 
 def unit_attrition_table(store: LayerStore) -> DataFrame:
     """unit_id, delivery_date, row_count, attritions and distinct employees so far."""
-    return store.read_parts("unit_day_employees").groupBy("unit_id", "delivery_date").agg(
+    return store.read_batches("unit_day_employees").groupBy("unit_id", "delivery_date").agg(
         F.sum("row_count").cast("long").alias("row_count"), F.sum("attritions").cast("long").alias("attritions"),
         F.count_distinct(hr.KEY).alias("employees"))
