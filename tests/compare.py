@@ -7,7 +7,8 @@ import math
 
 import duckdb
 
-SOURCE_TABLES = ("employee_extract_rows", "extract_files", "business_units", "report_views")
+SOURCE_TABLES = ("employee_extract_rows", "extract_files", "business_units", "report_views",
+                 "staff_lists", "staff_list_rows", "retention_measures")
 
 
 def run_reference(source_dir: str, sql: str):

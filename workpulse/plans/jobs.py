@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workpulse import hr
-from workpulse.operators import (analyses, controls, drivers, factor_model, features, groups, ingest, measures, quality,
-                                 reports, restatements, spelling, summaries, versions, views)
+from workpulse.operators import (analyses, controls, drift, drivers, factor_model, features, groups, ingest, measures, quality,
+                                 reports, restatements, spelling, staff, summaries, versions, views)
 from workpulse.operators import quarantine as screening
 from workpulse.plans.layers import drivers_table, gold_layer, typed_layer
 from workpulse.plans import publish
@@ -182,6 +182,29 @@ def workforce_restatements(spark, source_dir):
     return restatements.restatements(typed_layer(spark, source_dir), tables.extract_files(spark, source_dir))
 
 
+def delivery_drift(spark, source_dir):
+    """How far each delivered file's values are from those of all files, field by field."""
+    return drift.delivery_drift(typed_layer(spark, source_dir))
+
+
+def tenure_retention_curve(spark, source_dir):
+    """After how many years at the company people in each job role leave."""
+    files = tables.extract_files(spark, source_dir)
+    return staff.retention_curve(versions.latest_versions(versions.with_delivery(typed_layer(spark, source_dir), files)))
+
+
+def small_segment_trend(spark, source_dir):
+    """Attrition per department and month, from the monthly staff lists."""
+    return staff.attrition_by_month(*[tables.read_table(spark, source_dir, t) for t in (
+        tables.STAFF_LIST_ROWS, tables.STAFF_LISTS, tables.RETENTION_MEASURES)])
+
+
+def retention_measure_effect(spark, source_dir):
+    """Whether each measure to keep staff lowered attrition, compared with countries without one."""
+    return staff.measure_effect(*[tables.read_table(spark, source_dir, t) for t in (
+        tables.STAFF_LIST_ROWS, tables.STAFF_LISTS, tables.BUSINESS_UNITS, tables.RETENTION_MEASURES)])
+
+
 def approx_headcount_by_dimension(spark, source_dir):
     return drivers.approx_headcount_by_dimension(gold_layer(spark, source_dir))
 

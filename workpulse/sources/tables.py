@@ -8,6 +8,9 @@ EXTRACT_ROWS = "employee_extract_rows"
 EXTRACT_FILES = "extract_files"
 BUSINESS_UNITS = "business_units"
 REPORT_VIEWS = "report_views"
+STAFF_LISTS = "staff_lists"
+STAFF_LIST_ROWS = "staff_list_rows"
+RETENTION_MEASURES = "retention_measures"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
