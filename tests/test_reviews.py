@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import _close
 from workpulse import hr
-from workpulse.operators import measures, quality, spelling
+from workpulse.operators import groups, measures, quality, spelling
 from workpulse.operators.reports import DATASETS, VIEW_FIELDS
 from workpulse.plans import jobs
 from workpulse.plans.publish import publish_workforce
@@ -104,6 +104,44 @@ def test_publishing_a_clean_workforce(spark, small_dir):
     assert exported.count() == found["hr_job_role_summary"].row_count
 
 
+def plain_summary(people: list[tuple], least: int = 25) -> set[tuple]:
+    """Hide groups one at a time, as a person with a list of totals would."""
+    def hide(sizes: dict) -> set:
+        gone = {g for g, n in sizes.items() if n < least}
+        for group in sorted(sizes.keys() - gone, key=lambda g: (sizes[g], g)):
+            if 1 <= sum(sizes[g] for g in gone) < least:
+                gone.add(group)
+        return gone
+
+    def row(level: str, department: str | None, role: str | None, hidden: bool, inside: list) -> tuple:
+        left = sum(p[2] == "Yes" for p in inside)
+        return level, department, role, hidden, *((None,) * 3 if hidden else (len(inside), left, left / len(inside)))
+
+    closed = hide(Counter(p[0] for p in people))
+    found = {row("company", None, None, len(people) < least, people)}
+    for department in {p[0] for p in people}:
+        members = [p for p in people if p[0] == department]
+        found.add(row("department", department, None, department in closed, members))
+        gone = hide(Counter(p[1] for p in members))
+        found |= {row("job_role", department, r, department in closed or r in gone, [p for p in members if p[1] == r]) for r in {p[1] for p in members}}
+    return found
+
+
+def test_shared_totals_give_no_small_group_away(spark, small_dir, odd_dir):
+    sizes = {("A", "x"): 30, ("A", "y"): 30, ("A", "z"): 10, ("A", "w"): 90, ("B", "x"): 24, ("C", "x"): 40, ("C", "é"): 13, ("C", "y"): 12,
+             ("D", "x"): 20, ("D", "y"): 20, ("E", "only"): 300}
+    made_up = [(*group, "Yes" if i % 3 == 0 else "No") for group, n in sizes.items() for i in range(n)]
+    schema = "department string, job_role string, attrition string"
+    found = {tuple(r) for r in groups.shareable_summary(spark.createDataFrame(made_up, schema)).collect()}
+    assert found == plain_summary(made_up)
+    assert {r[1:3] for r in found if r[3]} == {("A", "z"), ("A", "x"), ("B", None), ("B", "x"), ("C", "é"), ("C", "y"), ("D", None), ("D", "x"), ("D", "y")}
+    assert [tuple(r) for r in groups.shareable_summary(spark.createDataFrame([], schema)).collect()] == [("company", None, None, True, None, None, None)]
+    for folder in (small_dir, odd_dir):
+        found = [tuple(r) for r in jobs.privacy_safe_summary(spark, folder).collect()]
+        people = jobs.clean_store(spark, folder).read("typed").select("department", "job_role", "attrition").collect()
+        assert len(found) == len(set(found)) and set(found) == plain_summary(list(map(tuple, people)))
+
+
 def test_exports_keep_line_breaks(spark):
     rows = [(1, 'two\nlines, "quoted"'), (2, " spaces ")]
     df = spark.createDataFrame(rows, "employee_number int, job_role string")

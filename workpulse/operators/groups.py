@@ -1,10 +1,10 @@
-"""Reviews of how groups of employees are treated and shown: fairness among peers, and privacy of selections."""
+"""Reviews of how groups of employees are treated and shown: fairness among peers, privacy of selections and of shared totals."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workpulse import hr
@@ -61,3 +61,33 @@ def revealing_selections(gold: DataFrame, fields: Sequence[str] = SLICERS, fewer
                              again={"least_outcome": F.min("least_outcome"), "most_outcome": F.max("most_outcome")})
     return counted.where(F.col("headcount").between(1, fewer_than - 1)).select(
         *fields, "headcount", (F.col("least_outcome") == F.col("most_outcome")).alias("same_outcome"))
+
+
+def shareable_summary(people: DataFrame, least: int = hr.MIN_SEGMENT_SIZE) -> DataFrame:
+    """Attrition of the company, each department and each job role in it, without figures that reveal fewer than ``least`` people.
+
+    ``people`` holds one row per employee.  Small groups are hidden, and so is
+    the next larger one where the hidden groups of a total would add up to less
+    than ``least``: nobody can then subtract the visible parts from their total.
+    A hidden department hides its job roles.  Hidden groups keep a row without figures.
+    """
+    roles = people.groupBy("department", "job_role").agg(F.count("*").alias("headcount"), F.count_if(F.col("attrition") == hr.YES).alias("attritions"))
+    add_up = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("headcount", "attritions")]
+    no_name = F.lit(None).cast("string")
+
+    def hidden(*within: str, name: str) -> Column:
+        smaller = Window.partitionBy(*within).orderBy("headcount", name).rowsBetween(Window.unboundedPreceding, -1)
+        return (F.col("headcount") < least) | F.coalesce(F.sum("headcount").over(smaller).between(1, least - 1), F.lit(False))
+
+    company = roles.agg(*add_up).select(F.lit("company").alias("level"), no_name.alias("department"), no_name.alias("job_role"),
+                                        (F.col("headcount") < least).alias("hidden"), "headcount", "attritions")
+    departments = roles.groupBy("department").agg(*add_up).select(
+        F.lit("department").alias("level"), "department", no_name.alias("job_role"), hidden(name="department").alias("hidden"), "headcount", "attritions")
+    closed = departments.select(F.col("department").alias("_department"), F.col("hidden").alias("_closed"))
+    inside = roles.join(closed, F.col("department").eqNullSafe(F.col("_department"))).select(
+        F.lit("job_role").alias("level"), "department", "job_role", (F.col("_closed") | hidden("department", name="job_role")).alias("hidden"),
+        "headcount", "attritions")
+    shown = lambda value: F.when(~F.col("hidden"), value)
+    return company.unionByName(departments).unionByName(inside).select(
+        "level", "department", "job_role", "hidden", shown(F.col("headcount")).alias("headcount"), shown(F.col("attritions")).alias("attritions"),
+        shown(F.col("attritions") / F.col("headcount")).alias("attrition_rate"))

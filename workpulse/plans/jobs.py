@@ -27,6 +27,10 @@ def layer_store(spark: SparkSession, source_dir: str) -> LayerStore:
     return LayerStore(spark, store_root(spark, source_dir))
 
 
+def clean_store(spark: SparkSession, source_dir: str) -> LayerStore:
+    return LayerStore(spark, store_root(spark, source_dir, "clean-workforce"))
+
+
 # ---- landing and typing -------------------------------------------------------------------
 
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -177,6 +181,11 @@ def privacy_review(spark, source_dir):
     return groups.revealing_selections(gold_layer(spark, source_dir))
 
 
+def privacy_safe_summary(spark, source_dir):
+    """Attrition by department and job role for sharing: totals do not give away the small groups that are hidden."""
+    return groups.shareable_summary(publish.clean_workforce(spark, source_dir, clean_store(spark, source_dir)))
+
+
 def workforce_restatements(spark, source_dir):
     """What each delivered file changed in the reported headcount, attrition and income."""
     return restatements.restatements(typed_layer(spark, source_dir), tables.extract_files(spark, source_dir))
@@ -421,7 +430,7 @@ def end_to_end_refresh(spark, source_dir, expected_rows=None, expected_leavers=N
 
 def publish_workforce(spark, source_dir, expected_rows=None, expected_leavers=None):
     """Publish a clean current workforce; when a check fails, earlier exports stay and no row is returned."""
-    store = LayerStore(spark, store_root(spark, source_dir, "clean-workforce"))
+    store = clean_store(spark, source_dir)
     try:
         return publish.publish_workforce(spark, source_dir, store, expected_rows, expected_leavers)
     except quality.QualityGateFailed:
