@@ -3,8 +3,8 @@
 Pages that a rule allows or blocks make their hosts trusted or distrusted seeds.
 Trust follows links: a host that trusted hosts link to earns trust.  Distrust
 goes against them: a host that links to distrusted hosts earns distrust.  Both
-are personalised PageRank over the host graph, started from the number of such
-pages.  A host is blocked when its distrust exceeds its trust by the threshold.
+are personalised PageRank over the host graph, started from each host's share of
+such pages: trust and distrust weigh the same, however many pages either has.  A host is blocked when its distrust exceeds its trust by the threshold.
 """
 
 from __future__ import annotations
@@ -67,8 +67,9 @@ def host_verdicts(judged: DataFrame, pages: DataFrame, damping: float = 0.85, ro
 
     ``judged`` holds host and the verdict of a rule for each page, null without one.
     """
-    seeds = stored(judged.where("verdict is not null").groupBy(F.col("verdict").alias("kind"), "host")
-                   .agg(F.count("*").cast("double").alias("mass")), "link-seeds")
+    counts = stored(judged.where("verdict is not null").groupBy(F.col("verdict").alias("kind"), "host").count(), "link-seeds")
+    totals = F.broadcast(counts.groupBy("kind").agg(F.sum("count").alias("total")))  # two rows at most
+    seeds = counts.join(totals, "kind").select("kind", "host", (F.col("count") / F.col("total")).alias("mass"))
     found = stored(host_links(pages), "host-links")
     both = (found.select(F.lit("allow").alias("kind"), "source", "target")
             .unionByName(found.select(F.lit("block").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"))))
