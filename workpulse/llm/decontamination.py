@@ -6,13 +6,16 @@ The windows go to the executors as a hash set.  Each document is then read once:
 its words become numbers, windows whose hash is in the set are compared word by
 word, and all words inside a true match count as hit.
 
-A benchmark above ``BLOCK_BYTES`` is taken in blocks of whole items, one pass
-over the documents each, so that no executor holds more than one block.
+A benchmark above ``BLOCK_BYTES`` is taken in blocks of whole items, one read
+of the documents each, so that no executor holds more than one block.  Only what
+a block finds is stored, by a hash of the text, and joined to the documents once.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -97,32 +100,40 @@ def find_items(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, bloc
     """``docs`` with the struct ``_found``: n_words, spans (hit runs by word: start, end, ...) and items.
 
     Null texts have no words.  Items without words match nothing; an item
-    without an id marks words as hit and is not listed.
+    without an id marks words as hit and is not listed.  Without items, nothing is hit.
     """
-    for number, block in enumerate(parts := blocks(benchmark, block_bytes)):
-        windows = docs.sparkSession.sparkContext.broadcast(
-            WindowSet([(r.item_id, r.text) for r in block.collect()], window))
-
-        @F.pandas_udf(FOUND)
-        def found(texts: pd.Series) -> pd.DataFrame:
-            rows = [(n, spans, sorted(i for i in items if i is not None)) for n, spans, items in map(windows.value.find, texts)]
-            return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
-
-        if not number:
-            docs = docs.withColumn("_found", found("text"))
-            continue
-        joined = F.pandas_udf(lambda a, b: pd.Series(list(map(union_of_runs, a, b))), "array<bigint>", F.PandasUDFType.SCALAR)
-        docs = stored(docs, "benchmark-hits").withColumn("_more", found("text"))
-        docs = docs.withColumn("_found", F.struct(
-            F.col("_found.n_words").alias("n_words"), joined(F.col("_found.spans"), F.col("_more.spans")).alias("spans"),
-            F.array_union("_found.items", "_more.items").alias("items"))).drop("_more")
-    return docs
-
-
-def union_of_runs(some: np.ndarray, more: np.ndarray) -> list[int]:
-    """The union of two lists of runs (start, end, start, end, ...)."""
+    parts = blocks(benchmark, block_bytes)
+    if len(parts) == 1:
+        return docs.withColumn("_found", finder(parts[0], window)("text"))
+    digest = F.sha2("text", 256).alias("_digest")
+    hits = [stored(docs.select(digest, finder(block, window)("text").alias("_found")).where(F.size("_found.spans") > 0)
+                   .dropDuplicates(["_digest"]), "benchmark-hits") for block in parts]
+    merged = reduce(DataFrame.unionByName, hits).groupBy("_digest").agg(
+        F.flatten(F.collect_list("_found.spans")).alias("_spans"), F.array_distinct(F.flatten(F.collect_list("_found.items"))).alias("_items"))
+    count = F.pandas_udf(lambda texts: texts.map(lambda t: len(words_of(t))), "bigint", F.PandasUDFType.SCALAR)
+    union = F.pandas_udf(lambda runs: runs.map(union_of_runs), "array<bigint>", F.PandasUDFType.SCALAR)
+    found = merged.select("_digest", union("_spans").alias("_spans"), "_items")
+    return docs.select("*", digest, count("text").alias("_words")).join(found, "_digest", "left").withColumn("_found", F.struct(
+        F.col("_words").alias("n_words"), F.coalesce("_spans", F.array().cast("array<bigint>")).alias("spans"),
+        F.coalesce("_items", F.array().cast("array<string>")).alias("items"))).drop("_digest", "_words", "_spans", "_items")
+
+
+def finder(block: DataFrame, window: int) -> Callable[..., Column]:
+    """A function of a text column that finds the items of ``block`` in it."""
+    windows = block.sparkSession.sparkContext.broadcast(WindowSet([(r.item_id, r.text) for r in block.collect()], window))
+
+    @F.pandas_udf(FOUND)
+    def found(texts: pd.Series) -> pd.DataFrame:
+        rows = [(n, spans, sorted(i for i in items if i is not None)) for n, spans, items in map(windows.value.find, texts)]
+        return pd.DataFrame(rows, columns=["n_words", "spans", "items"])
+
+    return found
+
+
+def union_of_runs(runs: np.ndarray) -> list[int]:
+    """The union of runs (start, end, start, end, ...) in any order."""
     out: list[int] = []
-    for start, end in sorted([*zip(some[::2], some[1::2]), *zip(more[::2], more[1::2])]):
+    for start, end in sorted(zip(runs[::2], runs[1::2])):
         if out and start <= out[-1]:
             out[-1] = max(out[-1], end)
         else:
