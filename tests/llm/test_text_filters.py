@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from workpulse.llm import decontamination, language_id, link_trust, personal_data
+from workpulse.llm import decontamination, language_id, link_trust, personal_candidates, personal_data
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -107,6 +107,25 @@ def test_credentials_are_added(spark, odd_docs, no_docs):
     assert personal_data.find_personal_data(no_docs).count() == 0
 
 
+def test_added_spans_are_in_order_and_outside_exact_ones():
+    # The credentials and addresses are made up for the test.
+    text = 'code a1b2c3d4e5 then token = "x-y-z-1234" then f6g7h8i9j0 by a.1b2c3d4@example.org and 4111 1111 1111 1111'
+    taken = sum(personal_data.exact_spans(text), [])
+    found = personal_candidates.candidates(text, taken)
+    assert [text[a:b] for a, b, _ in found] == ["a1b2c3d4e5", "x-y-z-1234", "f6g7h8i9j0"]
+    everything = personal_candidates.candidates(text * 50, [(a + i * len(text), b + i * len(text)) for i in reversed(range(50)) for a, b in taken])
+    assert len(everything) == 150 and everything == sorted(everything)
+
+
+def test_names_follow_the_gazetteer(spark):
+    # The names are made up for the test.
+    docs = spark.createDataFrame([(i, f"then we saw {name} and went on") for i, name in enumerate(["Zorblat Quimby"] * 9 + ["Quimby Zorblat"] * 9)],
+                                 "doc_id long, text string")
+    found = personal_data.find_personal_data(docs, given_names={"Zorblat"})
+    assert {r.doc_id for r in found.collect() if r.added} == set(range(9))
+    assert not any(r.added for r in personal_data.find_personal_data(docs).collect())
+
+
 def test_personal_data_without_exact_rules(spark):
     # All persons, numbers, addresses and credentials are made up for the test.
     found = {"local_phone": ["(555) 010-9999", "555-010-9999", "020 7946 0958", "01 23 45 67 89"], "id_number": ["078-05-1120"],
@@ -120,6 +139,26 @@ def test_personal_data_without_exact_rules(spark):
     assert {cases[r.doc_id]: r.added for r in rows} == {case: [case[1]] if case[1] else [] for case in cases}
 
 
+def test_spread_against_plain_steps(spark):
+    draw = random.Random(4)
+    hosts = [f"h{i}.org" for i in range(12)] + ["good.com", "fine.com", "bad.net"]
+    links = {h: {draw.choice(hosts) for _ in range(3)} - {h} for h in hosts}
+    pages = [(i, f"http://{h}/es/", "".join(f'<a href="http://{t}/">' for t in links[h])) for i, h in enumerate(hosts)]
+    pages += [(100 + i, "http://fine.com/more", None) for i in range(6)]
+    blocked = {}
+    seeds = {"allow": {"good.com": 1 / 8, "fine.com": 7 / 8}, "block": {"bad.net": 1.0}}
+    back = {h: {s for s in hosts if h in links[s]} for h in hosts}
+    for kind, along in (("allow", links), ("block", back)):
+        mass = seeds[kind]
+        for _ in range(8):
+            mass = {h: 0.15 * seeds[kind].get(h, 0) + 0.85 * sum(mass.get(s, 0) / len(along[s]) for s in hosts if h in along[s]) for h in hosts}
+        for h in hosts:
+            blocked[h] = blocked.get(h, 0) + (mass[h] if kind == "block" else -mass[h])
+    rows = link_trust.judge(spark.createDataFrame(pages, "page_id long, url string, html string"), RULES).where("rule is null").collect()
+    assert {r.host: r.verdict for r in rows} == {h: "block" if blocked[h] > 0 else "allow" for h in hosts[:12]}
+    assert len({r.verdict for r in rows}) == 2
+
+
 RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block"}
 
 

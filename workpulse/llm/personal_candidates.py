@@ -8,7 +8,8 @@ around it.  They answer 0 for no, 1 to abstain and 2 for yes.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Collection, Iterator
 
 #: Each has its own voters and classifier.
 KINDS = ("secret", "local_phone", "id_number", "name", "address")
@@ -104,15 +105,15 @@ def numbers(text: str, identity: bool) -> Iterator[Candidate]:
         yield *m.span(), *votes, min(2, len(groups) - 1), int("(" in m[0])
 
 
-def names(text: str) -> Iterator[Candidate]:
-    """Capitalised words in a row, from the first given name or what follows a title."""
+def names(text: str, given: Collection[str]) -> Iterator[Candidate]:
+    """Capitalised words in a row, from the first of the ``given`` names or what follows a title."""
     for m in NAME.finditer(text):
         words = m[0].split(" ")
-        first = next((i for i, w in enumerate(words[:-1]) if w in GIVEN or i and words[i - 1] in TITLES), 0)
+        first = next((i for i, w in enumerate(words[:-1]) if w in given or i and words[i - 1] in TITLES), 0)
         start, words = m.start() + sum(len(w) + 1 for w in words[:first]), words[first:]
         likely = len(words) <= 5 and len(set(words)) == len(words) and NO_NAMES.isdisjoint(words)
         context = 2 if TITLE.search(text[max(0, start - AROUND):start]) else 1
-        yield start, m.end(), 2 if likely else 0, 2 if words[0] in GIVEN else 1, context, min(2, len(words) - 2), int("." in m[0])
+        yield start, m.end(), 2 if likely else 0, 2 if words[0] in given else 1, context, min(2, len(words) - 2), int("." in m[0])
 
 
 def addresses(text: str) -> Iterator[Candidate]:
@@ -124,16 +125,31 @@ def addresses(text: str) -> Iterator[Candidate]:
         yield *m.span(), 2 if likely else 0, 2 if street else 0, context, min(2, m[0].count(" ") - 1), int(m[0][0].isdigit())
 
 
-def candidates(text: str, taken: list[tuple[int, int]]) -> list[tuple[int, int, int]]:
-    """(start, end, code) of all candidates outside the spans ``taken``, by kind.
+def disjoint(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the union of ``spans``, in order."""
+    starts: list[int] = []
+    ends: list[int] = []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    return starts, ends
+
+
+def candidates(text: str, taken: list[tuple[int, int]], given: Collection[str] = GIVEN) -> list[tuple[int, int, int]]:
+    """(start, end, code) of all candidates outside the spans ``taken``, by kind, then start.
 
     The code has the number of the kind and five base 3 digits: the votes of
     form, gazetteer and context, a class of length and a trait of the kind.
     """
     found = []
-    for kind, some in enumerate((secrets(text), numbers(text, False), numbers(text, True), names(text), addresses(text))):
-        for start, end, *digits in some:
-            if not any(a < end and start < b for a, b in taken):
+    starts, ends = disjoint(taken)
+    for kind, some in enumerate((secrets(text), numbers(text, False), numbers(text, True), names(text, given), addresses(text))):
+        for start, end, *digits in sorted(some):
+            after = bisect_right(ends, start)  # the first taken run that ends behind the candidate's start
+            if after == len(starts) or end <= starts[after]:
                 code = kind
                 for digit in digits:
                     code = code * 3 + digit

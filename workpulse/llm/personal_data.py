@@ -15,6 +15,7 @@ these codes, a thousand or so at most, reach the driver.
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
 from itertools import product
 
 import numpy as np
@@ -71,20 +72,25 @@ def decoded(codes: np.ndarray) -> np.ndarray:
     return codes[:, None] // 3 ** np.arange(4, -1, -1) % 3
 
 
+#: What is believed of any kind before looking: its share among candidates, and the answers (no, abstain, yes) of a voter.
+BELIEFS = ((0.25, (0.15, 0.3, 0.55)), (0.75, (0.45, 0.4, 0.15)))
+
+
 def probabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
-    """Expectation-maximisation over two classes and independent voters; starts from the share of votes for yes.
+    """Expectation-maximisation over two classes and independent voters.
 
-    Each voter is taken to be right a little more often than wrong, which decides where votes never differ.
+    :data:`BELIEFS` weigh as much as the data.  Without them, voters that nearly always
+    abstain would leave the decision to a single one.
     """
-    likely = np.clip(votes.mean(1) / 2, 0.05, 0.95)
+    likely = 1 / (1 + np.exp(3 - 2 * (votes.astype(float) - 1).sum(1)))
     for _ in range(rounds):
         joint = []
-        for belongs, prior in ((likely, (0.05, 0.1, 0.15)), (1 - likely, (0.15, 0.1, 0.05))):
+        for belongs, (believed, answers) in zip((likely, 1 - likely), BELIEFS):
             weight = counts * belongs
-            share = np.full(len(votes), (weight.sum() + 1) / (counts.sum() + 2))
+            share = np.full(len(votes), (weight.sum() / counts.sum() + believed) / 2)
             for voter, answer in product(range(votes.shape[1]), range(3)):
                 same = votes[:, voter] == answer
-                share[same] *= (weight[same].sum() + prior[answer]) / (weight.sum() + 0.3)
+                share[same] *= (weight[same].sum() + (weight.sum() + 1) * answers[answer]) / (2 * weight.sum() + 1)
             joint.append(share)
         likely = joint[0] / (joint[0] + joint[1])
     return likely
@@ -102,15 +108,16 @@ def accepted_codes(counts: dict[int, int], threshold: float = 0.5) -> list[int]:
     for _ in range(4000):
         guess = 1 / (1 + np.exp(-traits @ weights))
         weights -= 1.0 * (traits.T @ (share * (guess - aim)) + 1e-4 * weights)
-    agree = (digits[:, :3] == 2).sum(1) >= 2  # one voter alone is no evidence
-    return codes[(traits @ weights > np.log(threshold / (1 - threshold))) & agree].tolist()
+    return codes[traits @ weights > np.log(threshold / (1 - threshold))].tolist()
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, given_names: Collection[str] = personal_candidates.GIVEN) -> DataFrame:
     """Per document: doc_id, ``exact`` (spans ``kind:start:end`` by kind, then start) and ``added`` (the same
     for :data:`personal_candidates.KINDS`).
 
-    Positions are code points, the end is exclusive.  Null texts count as empty.
+    Positions are code points, the end is exclusive.  Null texts count as empty,
+    an empty table gives an empty one.  ``given_names`` is the gazetteer that
+    votes on names; a list for the languages of the corpus finds more of them.
     """
     @F.pandas_udf("exact array<string>, maybe array<struct<span: string, code: int>>")
     def scan(texts: pd.Series) -> pd.DataFrame:
@@ -119,7 +126,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             by_kind = exact_spans(text or "")
             rows.append(([f"{kind}:{a}:{b}" for kind, spans in zip(KINDS, by_kind) for a, b in spans],
                          [{"span": f"{personal_candidates.KINDS[c // personal_candidates.CODES]}:{a}:{b}", "code": c}
-                          for a, b, c in personal_candidates.candidates(text or "", sum(by_kind, []))]))
+                          for a, b, c in personal_candidates.candidates(text or "", sum(by_kind, []), given_names)]))
         return pd.DataFrame(rows, columns=["exact", "maybe"])
 
     found = stored(docs.select("doc_id", scan("text").alias("found")).select("doc_id", "found.*"), "personal-data")
