@@ -10,11 +10,11 @@ share of equal parts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 K, PARTS = 6, 32
@@ -64,72 +64,26 @@ def fingerprint(text: str | None) -> np.ndarray:
     return (pair >> np.uint64(48)).astype(np.uint16)
 
 
-def likeness(some: np.ndarray, other: np.ndarray) -> float:
-    return float((some == other).mean())
-
-
 def as_text(parts: np.ndarray) -> str:
     return parts.astype(">u2").tobytes().hex()
 
 
-def with_next(docs: DataFrame, parts: int) -> DataFrame:
-    """Rows of ``docs`` (doc_id, text) dealt to ``parts`` runs of neighbouring doc_ids, each run in order.
+def with_fingerprints(docs: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """``docs`` with the fingerprint of each text column in ``columns``, under the name given there.
 
-    The first document of a run also ends the run before it (``_ends``), and the
-    very first one ends the last run: within a task, every document is followed
-    by its next one.  Texts are exchanged once.
-    """
-    place = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    rows = docs.select("doc_id", "text", place.alias("_place"))
-    cuts = rows.agg(F.min("_place").alias("first"), F.percentile_approx("_place", [i / parts for i in range(1, parts)], 10000)
-                    .alias("cuts")).first()
-    starts = np.array(sorted({cuts["first"], *(cuts["cuts"] or [])} - {None}), np.int64)
-
-    @F.pandas_udf("array<int>")
-    def runs(place: pd.Series) -> pd.Series:
-        run = np.searchsorted(starts, place, "right") - 1
-        return pd.Series([[r, (r - 1) % len(starts)] if starts[r] == p else [r] for r, p in zip(run.tolist(), place.tolist())])
-
-    return (rows.select("doc_id", "text", "_place", F.posexplode(runs("_place")).alias("_ends", "_run"))
-            .repartition(parts, "_run").sortWithinPartitions("_run", "_ends", "_place", "text"))
-
-
-def compare_neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each document of a run: its fingerprint, that of its edited text, and the likeness to it and to the next document."""
-    held = None  # doc_id, text, fingerprint
-    ended = None
-    for frame in frames:
-        out = []
-        for doc_id, text, ends, run in zip(frame["doc_id"], frame["text"], frame["_ends"], frame["_run"]):
-            if ends and ended == run:
-                continue  # repeated rows of the next run's first document
-            text = text or ""
-            now = fingerprint(text)
-            if held:
-                out.append(compared(*held, text, now))
-            held, ended = (None, run) if ends else ((doc_id, text, now), None)
-        yield pd.DataFrame(out, columns=COLUMNS)
-
-
-COLUMNS = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-
-
-def compared(doc_id: int | None, text: str, own: np.ndarray, following: str, other: np.ndarray) -> tuple:
-    """One result row; the edited text has its last quarter replaced by the start of the next document."""
-    quarter = len(text) // 4
-    edited = text[:len(text) - quarter] + following[:quarter]
-    changed = fingerprint(edited) if quarter else own
-    return (None if pd.isna(doc_id) else int(doc_id), len(text), edited, as_text(own), as_text(changed),
-            likeness(own, changed), likeness(own, other))
-
-
-def edit_probe(docs: DataFrame, parts: int | None = None) -> DataFrame:
-    """How fingerprints of ``docs`` react to an edit and to another text: the columns of :data:`COLUMNS`.
-
-    Null texts count as empty.  Documents are taken in ascending order of
-    doc_id, null first; of documents that share an id, the one with the smaller text first.
+    A fingerprint is text of four hexadecimal digits for each part.  Null and
+    empty texts have only zeros; an empty table stays empty.
     """
-    parts = parts or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return with_next(docs, parts).mapInPandas(
-        compare_neighbours, "doc_id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, "
-                            "near_edited double, near_next double")
+    @F.pandas_udf("string")
+    def found(texts: pd.Series) -> pd.Series:
+        return pd.Series([as_text(fingerprint(text)) for text in texts], dtype=object)
+
+    return docs.withColumns({name: found(column) for column, name in columns.items()})
+
+
+def likeness(some: str | Column, other: str | Column) -> Column:
+    """Share of equal parts of two fingerprints, from 0 to 1."""
+    some, other = (F.col(c) if isinstance(c, str) else c for c in (some, other))
+    part = lambda fingerprint, at: F.substring(fingerprint, at, F.lit(4))
+    starts = F.array(*[F.lit(4 * i + 1) for i in range(PARTS)])
+    return F.size(F.filter(starts, lambda at: part(some, at) == part(other, at))) / PARTS

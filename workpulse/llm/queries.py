@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from workpulse.llm import (collocations, decontamination, edit_fingerprint, language_id, link_trust, mixing, near_duplicates,
+from workpulse.llm import (collocations, decontamination, language_id, link_trust, mixing, near_duplicates,
                            personal_data, repeated_passages, sharding, token_files, word_graph)
 from workpulse.llm.storage import fresh_path
 
@@ -83,13 +83,6 @@ def even_shards(spark: SparkSession, source_dir: str) -> DataFrame:
                                                   F.lit(None).cast("int").alias("grown_shard"))
 
 
-def edit_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprint of each document, and its likeness to an edited version and to the next document."""
-    found = edit_fingerprint.edit_probe(table(spark, source_dir, "documents"))
-    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
-                        "near_edited", "near_next")
-
-
 def text_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte passages that occur elsewhere, as counts and a digest."""
     found = repeated_passages.remove_repeats(table(spark, source_dir, "documents"))
