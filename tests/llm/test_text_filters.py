@@ -32,6 +32,16 @@ def test_language_of_odd_rows(odd_docs, no_docs):
     assert language_id.keep_identified(no_docs).count() == 0
 
 
+def test_chosen_languages_and_unlisted_ones(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    english = language_id.keep_identified(docs, languages=["en"])
+    assert {r.lang for r in english.select("lang").distinct().collect()} <= {"en", None} and english.count() > 20
+    assert language_id.keep_identified(docs, least_score=1.1).count() == 0
+    model = language_id.train([(f"x{i}", f"{chr(97 + i) * 5} {chr(98 + i) * 4} " * 9) for i in range(4)] + [("en", "the words of a text")])
+    assert set(model.languages) == {"germanic", language_id.OTHER}
+    assert model.predict("aaaaa bbbb aaaaa")[0] == "x0" and model.predict("ddddd eeee")[0] == "x3"
+
+
 def plain_hits(text: str | None, items: dict[str, str | None]) -> tuple[int, int, list[str]]:
     words = lambda t: WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     doc, hit, names = words(text), set(), set()

@@ -8,6 +8,7 @@ languages are thus only told apart by machines trained on just these two.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -16,12 +17,26 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Families of common languages by ISO 639-1 code; a language not listed is a family of its own.
+#: Language families by ISO 639-1 code.  Languages not listed form one more family, so the number of families is bounded.
 FAMILIES = {
-    "germanic": ("da", "de", "en", "is", "nl", "no", "sv"),
-    "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
-    "slavic": ("bg", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
+    "germanic": ("af", "da", "de", "en", "fo", "fy", "is", "lb", "nb", "nl", "nn", "no", "sv", "yi"),
+    "romance": ("ca", "co", "es", "fr", "gl", "it", "la", "oc", "pt", "rm", "ro", "sc", "wa"),
+    "slavic": ("be", "bg", "bs", "cs", "hr", "mk", "pl", "ru", "sk", "sl", "sr", "uk"),
+    "celtic": ("br", "cy", "ga", "gd", "gv", "kw"),
+    "baltic": ("lt", "lv"),
+    "uralic": ("et", "fi", "hu", "se"),
+    "turkic": ("az", "ba", "cv", "kk", "ky", "tk", "tr", "tt", "ug", "uz"),
+    "iranian": ("fa", "ku", "os", "ps", "tg"),
+    "indic": ("as", "bn", "gu", "hi", "mr", "ne", "or", "pa", "sa", "sd", "si", "ur"),
+    "dravidian": ("kn", "ml", "ta", "te"),
+    "semitic": ("am", "ar", "he", "mt", "ti"),
+    "bantu": ("lg", "ln", "nd", "nr", "ny", "rn", "rw", "sn", "ss", "st", "sw", "tn", "ts", "ve", "xh", "zu"),
+    "sino-tibetan": ("bo", "dz", "my", "zh"),
+    "austronesian": ("id", "jv", "mg", "mi", "ms", "sm", "su", "tl", "to"),
 }
+OTHER = "other"
+#: What two tosses of a coin would score: families and languages that the text does not tell apart.
+CHANCE = 0.25
 UNKNOWN = "und"
 FEATURE_BITS = 15
 PREDICTION = "lang string, score double"
@@ -94,7 +109,7 @@ def train(samples: list[tuple[str, str]]) -> LanguageModel:
             rows.append((at, counts * (SCALE / counts.sum())))
             labels.append(language)
     codes = np.array(labels, object)
-    families = np.array([family_of.get(c, c) for c in labels], object)
+    families = np.array([family_of.get(c, OTHER) for c in labels], object)
     columns: list[np.ndarray] = []
 
     def pairs(names: np.ndarray, within: np.ndarray) -> list[tuple[int, str, str]]:
@@ -156,13 +171,17 @@ def predicted_by(spark: SparkSession, trained: LanguageModel) -> Column:
     return predicted("text")
 
 
-def keep_identified(docs: DataFrame, per_language: int = 400) -> DataFrame:
-    """The rows of ``docs`` whose language can be told; columns stay as they are.
+def keep_identified(docs: DataFrame, per_language: int = 400, languages: Collection[str] | None = None,
+                    least_score: float = CHANCE) -> DataFrame:
+    """The rows of ``docs`` whose language can be told and, if given, is one of ``languages``; columns stay as they are.
 
-    Texts that are null or have no letter are rejected, whatever their label says.
-    If no row has a label to learn from, all other texts are kept.
+    Rejected are texts that are null or have no letter, and predictions that
+    score below ``least_score``, whatever the label of the row says.  If no row has
+    a label to learn from, all texts with a letter are kept.
     """
     samples = training_samples(docs, per_language)
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(predicted_by(docs.sparkSession, train(samples))["lang"] != UNKNOWN)
+    found = predicted_by(docs.sparkSession, train(samples))
+    wanted = (found["lang"] != UNKNOWN) & (found["score"] >= least_score)
+    return docs.where(wanted if languages is None else wanted & found["lang"].isin(*languages))
