@@ -23,6 +23,17 @@ def test_repeats_take_little_room():
     assert (range_coder.decode(block) == ids).all() and len(block) < len(ids)
 
 
+def test_two_followers_of_a_word_are_remembered():
+    # Each of 2,000 ids has two followers, taken at random: one bit an id, but guessing only the latest is wrong half the time
+    rng = np.random.default_rng(3)
+    followers, turns, ids = rng.integers(0, 2000, (2000, 2)).tolist(), rng.integers(0, 2, 300_000).tolist(), [0]
+    for turn in turns:
+        ids.append(followers[ids[-1]][turn])
+    block = range_coder.encode(np.array(ids, np.uint32))
+    assert range_coder.decode(block).tolist() == ids
+    assert 8 * len(block) / len(ids) < 3
+
+
 def test_damage_is_noticed():
     block = bytearray(range_coder.encode(np.arange(1000, dtype=np.uint32)))
     block[-5] ^= 1
@@ -31,9 +42,9 @@ def test_damage_is_noticed():
             range_coder.decode(broken)
 
 
-def read_back(docs, tokenizer_path):
+def read_back(docs, tokenizer_path, **settings):
     path = fresh_path(docs.sparkSession, "test-tokens")
-    token_files.write_token_files(docs, path, tokenizer_path, end_id=1)
+    token_files.write_token_files(docs, path, tokenizer_path, end_id=1, **settings)
     rows = token_files.read_token_files(docs.sparkSession, path).orderBy("start").collect()
     return [(r.doc_id, r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in rows]
 
@@ -58,6 +69,12 @@ def test_separators_and_odd_spaces(spark, tokenizer_path):
     assert read_back(docs, tokenizer_path) == expected(docs, tokenizer_path)
 
 
+def test_long_texts_are_cut_into_blocks(spark, tokenizer_path):
+    texts = ["one two three", "a long text of many words, " * 400, None, "the end", "again a long one " * 300]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    assert read_back(docs, tokenizer_path, block_ids=500) == expected(docs, tokenizer_path)
+
+
 def test_odd_rows(odd_docs, no_docs, tokenizer_path):
     found, wanted = read_back(odd_docs, tokenizer_path), expected(odd_docs, tokenizer_path)
     assert sorted((d or 0, ids) for d, _, ids in found) == sorted((d or 0, ids) for d, _, ids in wanted)

@@ -1,9 +1,11 @@
 """Token id files: documents as ids in order of doc_id, in blocks of the range coder, and back.
 
-A file set is a Parquet folder with one row per block: ``part`` and ``block``
-give its place, ``doc_ids`` and ``lengths`` list its whole documents, ``n_ids``
-their ids together, and ``data`` is the coded block.  Spark's commit protocol
-writes it, so a task that is run again leaves no second copy.
+A file set is a Parquet folder with one row per run of whole documents: ``part``
+and ``run`` give its place, ``doc_ids`` and ``lengths`` list its documents,
+``n_ids`` is the number of their ids, and ``data`` holds the coded blocks.  Most
+runs are one block; a very long document is cut into several, so that coding it
+takes no more memory.  Spark's commit protocol writes the files, so a task that is
+run again leaves no second copy.
 """
 
 from __future__ import annotations
@@ -21,10 +23,11 @@ from tokenizers import Tokenizer
 
 from workpulse.llm import range_coder
 
-BLOCK_IDS = 1 << 20
+#: Ids in a block, about: a run of documents ends when it has as many, and a longer one is cut evenly.
+BLOCK_IDS = 1 << 21
 #: Words whose ids a worker remembers; when there are more, it forgets the half that was not used lately.
 REMEMBERED = 400_000
-BLOCKS = "part int, block int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, data binary"
+RUNS = "part int, run int, doc_ids array<bigint>, lengths array<bigint>, n_ids bigint, data array<binary>"
 SEPARATOR = "|"
 CLOSING = ".,;:!?"
 
@@ -109,23 +112,24 @@ def word_encoder(tokenizer_json: str) -> WordEncoder:
     return _encoders[key]
 
 
-def block_writer(tokenizer_json: str, end_id: int, id_limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def run_writer(tokenizer_json: str, end_id: int, id_limit: int, block_ids: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     end = np.array([end_id], "<u2").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, block = word_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
+        encoder, part, run = word_encoder(tokenizer_json), TaskContext.get().partitionId(), 0
         doc_ids: list[int | None] = []
         texts: list[bytes] = []
 
         def closed() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(texts), "<u2")
-            row = {"part": part, "block": block, "doc_ids": list(doc_ids), "lengths": [len(t) // 2 for t in texts],
-                   "n_ids": len(ids), "data": range_coder.encode(ids, id_limit)}
+            blocks = np.array_split(ids, max(1, round(len(ids) / block_ids)))
+            row = {"part": part, "run": run, "doc_ids": list(doc_ids), "lengths": [len(t) // 2 for t in texts],
+                   "n_ids": len(ids), "data": [range_coder.encode(b, id_limit) for b in blocks]}
             doc_ids.clear()
             texts.clear()
             return pa.RecordBatch.from_pylist([row], schema=pa.schema([
-                ("part", pa.int32()), ("block", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
-                ("lengths", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("data", pa.binary())]))
+                ("part", pa.int32()), ("run", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+                ("lengths", pa.list_(pa.int64())), ("n_ids", pa.int64()), ("data", pa.list_(pa.binary()))]))
 
         held = 0
         for batch in batches:
@@ -135,16 +139,16 @@ def block_writer(tokenizer_json: str, end_id: int, id_limit: int) -> Callable[[I
                     doc_ids.append(doc_id)
                     texts.append(ids + end)
                     held += len(texts[-1]) // 2
-                    if held >= BLOCK_IDS:
+                    if held >= block_ids:
                         yield closed()
-                        block, held = block + 1, 0
+                        run, held = run + 1, 0
         if doc_ids:
             yield closed()
 
     return write
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, block_ids: int = BLOCK_IDS) -> None:
     """Write all texts of ``docs`` as token ids to the new folder ``path``, in ascending order of doc_id.
 
     Null texts count as empty; every document ends with ``end_id``.  Rows
@@ -156,15 +160,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         tokenizer_json = file.read()
     id_limit = Tokenizer.from_str(tokenizer_json).get_vocab_size()
     rows = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    rows.mapInArrow(block_writer(tokenizer_json, end_id, id_limit), BLOCKS).write.parquet(path)
+    rows.mapInArrow(run_writer(tokenizer_json, end_id, id_limit, block_ids), RUNS).write.parquet(path)
 
 
 def read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Decode blocks into one row per document, with its ids as little-endian unsigned 32-bit integers."""
+    """Decode runs into one row per document, with its ids as little-endian unsigned 32-bit integers."""
     for batch in batches:
         for at in range(batch.num_rows):
             row, = batch.slice(at, 1).to_pylist()
-            ids = range_coder.decode(row["data"]).astype("<u4")
+            ids = np.concatenate([range_coder.decode(b) for b in row["data"]]).astype("<u4")
             ends = np.cumsum(row["lengths"])
             starts = ends - row["lengths"]
             yield pa.RecordBatch.from_pydict({
@@ -175,13 +179,13 @@ def read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Documents of a token file set: doc_id, start (ids of all documents before it), ids (binary).
 
-    Blocks get their place while they are still coded, so that only coded bytes are ever exchanged.
+    Runs get their place while they are still coded, so that only coded bytes are ever exchanged.
     """
-    blocks = spark.read.schema(BLOCKS).parquet(path)
-    sizes = blocks.select("part", "block", "n_ids")
+    runs = spark.read.schema(RUNS).parquet(path)
+    sizes = runs.select("part", "run", "n_ids")
     parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = parts.select("part", (F.sum("n").over(W.orderBy("part")) - F.col("n")).alias("before"))
-    inside = F.sum("n_ids").over(W.partitionBy("part").orderBy("block")) - F.col("n_ids")
-    starts = sizes.withColumn("inside", inside).join(before, "part").select("part", "block", (F.col("before") + F.col("inside")).alias("first"))
-    placed = blocks.join(starts, ["part", "block"]).select("first", "doc_ids", "lengths", "data")
+    inside = F.sum("n_ids").over(W.partitionBy("part").orderBy("run")) - F.col("n_ids")
+    starts = sizes.withColumn("inside", inside).join(before, "part").select("part", "run", (F.col("before") + F.col("inside")).alias("first"))
+    placed = runs.join(starts, ["part", "run"]).select("first", "doc_ids", "lengths", "data")
     return placed.mapInArrow(read_documents, "doc_id bigint, start bigint, ids binary")
