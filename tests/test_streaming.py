@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+import os
 import tempfile
 
 import pytest
@@ -85,3 +87,15 @@ def test_days_are_utc_in_any_session(spark, delivery):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (str(row.delivery_date), row.row_count, row.employees) == ("2026-07-01", 1, 1)
+
+
+def test_quality_counts_are_added_up_from_batches(spark, delivery):
+    work, files, deliver = delivery
+    store = LayerStore(spark, f"{work}/store")
+    deliver(1, 100, None)
+    deliver(2, -5, None)
+    streams.quality_counts(spark, f"{work}/landing", store, f"{work}/checkpoint").awaitTermination()
+    got = {r.check_name: r.failed_rows for r in streams.quality_table(store).collect()}
+    assert (got["rows_seen"], got["dq_non_negative"]) == (2, 1)
+    assert len(glob.glob(f"{store.batches_path('running_quality_counts')}/stream=*/batch=*")) == 2
+    assert not os.path.exists(f"{work}/checkpoint/state")     # ten totals need no state in every partition

@@ -115,6 +115,11 @@ def fixed_totals(spark, expected_rows: int, expected_leavers: int) -> DataFrame:
                                  F.lit(expected_leavers).cast("long").alias("expected_leavers"))
 
 
+def row_totals(typed: DataFrame, rows: str = "rows") -> DataFrame:
+    """One row: the number of rows, under the name ``rows``, and of those that break each row rule."""
+    return typed.agg(F.count(F.lit(1)).alias(rows), *[F.count_if(rule).alias(name) for name, rule in row_rules().items()])
+
+
 def typed_totals(typed: DataFrame) -> DataFrame:
     """One pass over the typed layer: row count, every row rule, key and leaver totals."""
     rules = row_rules()

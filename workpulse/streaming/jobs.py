@@ -12,6 +12,7 @@ stream runs; a file that arrives before it is listed stops the stream.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,10 @@ def _listed(files: DataFrame, batch: DataFrame) -> DataFrame:
 
 def _check_arrivals(spark: SparkSession, batch: DataFrame) -> None:
     """Fail before writing when an arrived file's columns break the source-field contract."""
-    for row in batch.select("_arrival").distinct().collect():  # one row per arrived file
-        names = [c for c in spark.read.parquet(row._arrival).columns if c not in hr.LINE_KEYS]
-        ingest.check_columns(snake_case_all(names))
+    arrived = [r._arrival for r in batch.select("_arrival").distinct().collect()]  # one row per arrived file
+    with ThreadPoolExecutor(16) as pool:  # a look at one file is short, but mostly waiting
+        for columns in pool.map(lambda path: spark.read.parquet(path).columns, arrived):
+            ingest.check_columns(snake_case_all([c for c in columns if c not in hr.LINE_KEYS]))
 
 
 def bronze_append(spark: SparkSession, landing_dir: str, files: Callable[[], DataFrame], store: LayerStore,
@@ -87,26 +89,19 @@ def bronze_append(spark: SparkSession, landing_dir: str, files: Callable[[], Dat
 
 def quality_counts(spark: SparkSession, landing_dir: str, store: LayerStore, checkpoint: str,
                    available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
-    """Running failure counts of the row rules, plus rows_seen, kept in Spark's state store.
+    """Running failure counts of the row rules, plus rows_seen.
 
-    Rows are typed as they arrive; each row becomes one (check, failed) pair
-    per rule and a grouped streaming sum keeps the totals.  The complete
-    totals (one row per check) replace those of the batch before; :func:`quality_table` reads them.
+    A batch is typed as it arrives and writes one total per check;
+    :func:`quality_table` adds them up.
     """
-    typed = ingest.type_fields(ingest.land(line_stream(spark, landing_dir, files_per_batch).drop("_arrival")))
-    rules = quality.row_rules()
-    pairs = F.array(
-        F.struct(F.lit("rows_seen").alias("check_name"), F.lit(1).alias("failed")),
-        *[F.struct(F.lit(name).alias("check_name"), rule.cast("int").alias("failed"))
-          for name, rule in rules.items()])
-    counts = (typed.select(F.inline(pairs)).groupBy("check_name")
-              .agg(F.sum("failed").cast("long").alias("failed_rows")))
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(batch, "running_quality_counts", stream_id(spark, checkpoint), 0)
+        totals = quality.row_totals(ingest.type_fields(ingest.land(batch.drop("_arrival"))), "rows_seen")
+        counts = totals.select(F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("failed_rows")) for c in totals.columns])))
+        store.write_batch(counts, "running_quality_counts", stream_id(spark, checkpoint), batch_id)
 
-    return _start(counts.writeStream.outputMode("complete").foreachBatch(write)
-                  .option("checkpointLocation", checkpoint), available_now)
+    stream = line_stream(spark, landing_dir, files_per_batch)
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
+                  available_now)
 
 
 def quality_table(store: LayerStore) -> DataFrame:
