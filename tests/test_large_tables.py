@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from workpulse import hr
+from workpulse.operators import segments
 from workpulse.plans import jobs
 from workpulse.sources.store import LayerStore
 
@@ -15,3 +17,11 @@ def test_lines_are_landed_without_a_shuffle(spark, small_dir, monkeypatch):
     monkeypatch.setattr(LayerStore, "write", lambda self, df, *names: plans.append(_plan(df)) or write(self, df, *names))
     jobs.bronze_ingest(spark, small_dir)
     assert len(plans) == 1 and "Rebalance" not in plans[0] and "hashpartitioning" not in plans[0]
+
+
+def test_single_rows_are_not_gathered_by_employee(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "a"), (3, "a"), (None, "a")], f"{hr.KEY} int, department string")
+    found = segments.profiles(rows, ["department"])
+    assert "Window" not in _plan(found)
+    got = {r.department: (r.headcount, r.row_count) for r in segments.count_segments(found, ["department"]).collect()}
+    assert got == {"a": (3, 5), "b": (1, 1)}

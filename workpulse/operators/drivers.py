@@ -1,8 +1,8 @@
 """Attrition drivers: attrition per category of many dimensions, as lift over a baseline.
 
-All dimensions come from one scan.  Employees are first reduced to profiles
-(:mod:`workpulse.operators.segments`), each of which then counts in its category
-of every dimension.  The baseline needs no pass of its own: every dimension covers
+All dimensions are counted together: every row counts in its category of every
+dimension, and employees with several rows are told apart by their number
+(:mod:`workpulse.operators.segments`).  The baseline needs no pass of its own: every dimension covers
 every row, so a window over the small result adds it up.
 """
 
@@ -68,7 +68,7 @@ def segment_pairs(gold: DataFrame, dimensions: Sequence[tuple[str, str]] = hr.DI
 
     ``higher_single_rate`` is the larger attrition rate of the two categories
     alone; a combination below it adds nothing to what one category tells.  Pairs
-    are dealt out from employee profiles and merged before they are shuffled.
+    are dealt out row by row and merged before they are shuffled.
     """
     found = profiles(gold, [c for _, c in dimensions], {"attritions": F.col("attrition_flag")})
     pairs = F.array(*[F.struct(F.lit(a).alias("dimension_1"), F.col(x).cast("string").alias("category_1"),
