@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from workpulse import hr
-from workpulse.operators import segments
-from workpulse.plans import jobs
+from workpulse.operators import quality, segments
+from workpulse.plans import jobs, layers
 from workpulse.sources.store import LayerStore
 
 
@@ -19,6 +19,13 @@ def test_lines_are_landed_without_a_shuffle(spark, small_dir, monkeypatch):
     assert len(plans) == 1 and "Rebalance" not in plans[0] and "hashpartitioning" not in plans[0]
 
 
+def test_row_rules_are_counted_without_a_shuffle_by_employee(spark, small_dir):
+    typed = layers.typed_layer(spark, small_dir)
+    assert "hashpartitioning" not in _plan(quality.typed_totals(typed))
+    keys = spark.createDataFrame([(1,), (1,), (2,), (None,), (None,), (None,)], f"{hr.KEY} int")
+    assert quality.key_surplus(keys).first().surplus == 3
+
+
 def test_single_rows_are_not_gathered_by_employee(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (2, "a"), (3, "a"), (None, "a")], f"{hr.KEY} int, department string")
     found = segments.profiles(rows, ["department"])

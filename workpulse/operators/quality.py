@@ -8,7 +8,7 @@ are wrong.  Only the required-field and the two Yes/No domain rules treat
 NULL as a violation; elsewhere a NULL comparison passes.
 
 The report adds up the totals of all tables by check; no join is needed, and
-each table is read once (the typed table twice, for its repeated rows).
+each table is read once (the typed table three times, for its repeated keys and rows).
 """
 
 from __future__ import annotations
@@ -115,23 +115,21 @@ def fixed_totals(spark, expected_rows: int, expected_leavers: int) -> DataFrame:
                                  F.lit(expected_leavers).cast("long").alias("expected_leavers"))
 
 
-def row_totals(typed: DataFrame, rows: str = "rows") -> DataFrame:
-    """One row: the number of rows, under the name ``rows``, and of those that break each row rule."""
-    return typed.agg(F.count(F.lit(1)).alias(rows), *[F.count_if(rule).alias(name) for name, rule in row_rules().items()])
-
-
 def typed_totals(typed: DataFrame) -> DataFrame:
-    """One pass over the typed layer: row count, every row rule, key and leaver totals."""
-    rules = row_rules()
+    """One pass over the typed layer: row count, every row rule and leavers."""
     return typed.agg(
         F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(rule).alias(name) for name, rule in rules.items()],
-        F.count_distinct(hr.KEY).alias("distinct_keys"),
-        F.max(F.col(hr.KEY).isNull().cast("int")).alias("null_key"),
+        *[F.count_if(rule).alias(name) for name, rule in row_rules().items()],
         F.count_if(F.col("attrition") == hr.YES).alias("leavers"),
     )
 
 
+def key_surplus(typed: DataFrame) -> DataFrame:
+    """Rows minus distinct employee numbers, NULL being one: one row.  Only the numbers are shuffled."""
+    keys = typed.groupBy(hr.KEY).agg(F.count(F.lit(1)).alias("n"))
+    return keys.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("surplus"))
+
+
 def duplicate_surplus(typed: DataFrame) -> DataFrame:
     """Rows minus distinct rows over the 35 source fields (NULL equal to NULL): one row."""
     versions = typed.groupBy(*row_hashes(hr.FIELDS)).agg(F.count(F.lit(1)).alias("n"))
@@ -158,16 +156,16 @@ def check_results(typed: DataFrame, gold: DataFrame | None = None, drivers: Data
                   expected: DataFrame | None = None, only: tuple[str, ...] | None = None) -> DataFrame:
     """check_name, status, failed_rows_or_delta for the requested checks (all by default).
 
-    Each table is reduced to one row of totals (the typed table to two, as
-    repeated rows need a grouping of their own).  A check that compares two
+    Each table is reduced to one row of totals (the typed table to three, as
+    repeated keys and rows need groupings of their own).  A check that compares two
     tables adds one total and subtracts the other.
     """
     wanted = only or CHECK_ORDER
     sources = [(typed_totals(typed), {
         **{name: F.col(name) for name in ROW_CHECKS},
-        "dq_unique_key": F.col("rows") - F.col("distinct_keys") - F.coalesce(F.col("null_key"), F.lit(0)),
         **({"dq_row_count": F.col("rows"), "dq_control_total": F.col("leavers")} if expected is not None else {}),
         **({"dq_layer_parity": F.col("rows")} if gold is not None else {})})]
+    sources.append((key_surplus(typed), {"dq_unique_key": F.col("surplus")}))
     sources.append((duplicate_surplus(typed), {"dq_duplicate_rows": F.col("surplus")}))
     if expected is not None:
         sources.append((expected, {"dq_row_count": -F.col("expected_rows"), "dq_control_total": -F.col("expected_leavers")}))

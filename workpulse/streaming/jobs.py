@@ -95,7 +95,7 @@ def quality_counts(spark: SparkSession, landing_dir: str, store: LayerStore, che
     :func:`quality_table` adds them up.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        totals = quality.row_totals(ingest.type_fields(ingest.land(batch.drop("_arrival"))), "rows_seen")
+        totals = quality.typed_totals(ingest.type_fields(ingest.land(batch.drop("_arrival")))).select(F.col("rows").alias("rows_seen"), *quality.ROW_CHECKS)
         counts = totals.select(F.inline(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("failed_rows")) for c in totals.columns])))
         store.write_batch(counts, "running_quality_counts", stream_id(spark, checkpoint), batch_id)
 
