@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from workpulse import hr
-from workpulse.operators import quality, segments
+from workpulse.operators import drift, quality, segments
 from workpulse.plans import jobs, layers
 from workpulse.sources.store import LayerStore
 
@@ -32,3 +34,8 @@ def test_single_rows_are_not_gathered_by_employee(spark):
     assert "Window" not in _plan(found)
     got = {r.department: (r.headcount, r.row_count) for r in segments.count_segments(found, ["department"]).collect()}
     assert got == {"a": (3, 5), "b": (1, 1)}
+
+
+def test_no_window_orders_all_numbers_of_a_field(spark, small_dir):
+    plan = _plan(drift.delivery_drift(layers.typed_layer(spark, small_dir)))
+    assert not re.search(r"windowspecdefinition\(column_name#\w+, number#", plan)
