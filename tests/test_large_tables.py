@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from workpulse import hr
-from workpulse.operators import drift, quality, segments
+from workpulse.operators import drift, quality, repeats, segments
 from workpulse.plans import jobs, layers
 from workpulse.sources.store import LayerStore
 
@@ -39,3 +39,23 @@ def test_single_rows_are_not_gathered_by_employee(spark):
 def test_no_window_orders_all_numbers_of_a_field(spark, small_dir):
     plan = _plan(drift.delivery_drift(layers.typed_layer(spark, small_dir)))
     assert not re.search(r"windowspecdefinition\(column_name#\w+, number#", plan)
+
+
+def test_repeated_numbers_are_marked(spark):
+    numbers = [0, 1, -1, 63, 64, 2047, 2048, -2048, 2**31 - 1, -2**31]
+    rows = spark.createDataFrame([(n,) for n in [*numbers, *numbers[::2], 5, -5, 2049, None, None]], f"{hr.KEY} int")
+    marked = {(r[0], r.again) for r in repeats.mark_repeated(rows, "again").collect()}
+    assert marked == {(n, n in numbers[::2]) for n in [*numbers, 5, -5, 2049, None]}
+
+
+def test_profiles_stay_in_place_when_many_numbers_repeat(spark, small_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "SortMergeJoin" not in _plan(segments.profiles(layers.gold_layer(spark, small_dir), ["department"]))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_saved_views_meet_cells_instead_of_rows(spark, small_dir):
+    plan = _plan(jobs.saved_view_measures(spark, small_dir))
+    assert not re.search(r"hashpartitioning\(view_id#\w+, employee_number#", plan)
