@@ -59,3 +59,8 @@ def test_profiles_stay_in_place_when_many_numbers_repeat(spark, small_dir):
 def test_saved_views_meet_cells_instead_of_rows(spark, small_dir):
     plan = _plan(jobs.saved_view_measures(spark, small_dir))
     assert not re.search(r"hashpartitioning\(view_id#\w+, employee_number#", plan)
+
+
+def test_only_rows_of_repeated_numbers_are_compared(spark, small_dir):
+    plan = _plan(jobs.duplicate_keys(spark, small_dir))
+    assert re.search(r"Filter .*_words#", plan)
