@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from workpulse import hr
-from workpulse.operators import drift, quality, repeats, segments
+from workpulse.operators import drift, drivers, quality, repeats, segments
 from workpulse.plans import jobs, layers
 from workpulse.sources.store import LayerStore
 
@@ -64,3 +64,12 @@ def test_saved_views_meet_cells_instead_of_rows(spark, small_dir):
 def test_only_rows_of_repeated_numbers_are_compared(spark, small_dir):
     plan = _plan(jobs.duplicate_keys(spark, small_dir))
     assert re.search(r"Filter .*_words#", plan)
+
+
+def test_pairs_of_categories_are_added_up_before_they_are_shuffled(spark):
+    rows = spark.createDataFrame([(1, "a", "x", 1), (1, "a", "x", 1), (1, "a", "y", 0), (2, "a", "x", 0), (3, None, "x", 1), (None, "a", "x", 0)],
+                                 f"{hr.KEY} int, department string, job_role string, attrition_flag int")
+    found = drivers.segment_pairs(rows, [("department", "department"), ("job role", "job_role")], min_headcount=1)
+    assert not re.search(r"hashpartitioning\(dimension_1#\w+, category_1#\w+, dimension_2#\w+, category_2#\w+, who#", _plan(found))
+    got = {(r.category_1, r.category_2): (r.headcount, r.attritions, r.attrition_rate, r.higher_single_rate) for r in found.collect()}
+    assert got == {("a", "x"): (2, 2, 0.5, 0.6), ("a", "y"): (1, 0, 0.0, 0.4), (None, "x"): (1, 1, 1.0, 1.0)}

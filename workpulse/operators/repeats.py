@@ -23,12 +23,32 @@ def _place(key: str) -> tuple[Column, Column, Column]:
     return F.shiftright(number, 11), F.shiftright(number, 6).bitwiseAND(WORDS - 1).cast("int"), number.bitwiseAND(63).cast("int")
 
 
-def mark_repeated(rows: DataFrame, name: str, key: str = hr.KEY) -> DataFrame:
-    """``rows`` with the boolean ``name``: whether the row's number is on other rows too; false without a number."""
+def repeated_numbers(rows: DataFrame, key: str = hr.KEY) -> DataFrame:
+    """The bitmap of numbers that are on several rows, in blocks; it can be stored and used for other tables of the same employees."""
     block, word, bit = _place(key)
     several = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n")).where("n > 1")
     one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-    bitmap = several.groupBy(block.alias("_block")).agg(
+    return several.groupBy(block.alias("_block")).agg(
         F.array(*[F.coalesce(F.bit_or(F.when(word == i, one)), F.lit(0).cast("long")) for i in range(WORDS)]).alias("_words"))
+
+
+def mark_repeated(rows: DataFrame, name: str, key: str = hr.KEY, repeated: DataFrame | None = None) -> DataFrame:
+    """``rows`` with the boolean ``name``: whether the row's number is on other rows too; false without a number.
+
+    ``repeated`` is what :func:`repeated_numbers` found, if it is known already.
+    """
+    block, word, bit = _place(key)
+    bitmap = repeated_numbers(rows, key) if repeated is None else repeated
     found = F.coalesce(F.getbit(F.get("_words", word), bit) == 1, F.lit(False))
     return rows.join(F.broadcast(bitmap), block == F.col("_block"), "left").select(*rows.columns, found.alias(name))
+
+
+def split_repeated(rows: DataFrame, key: str = hr.KEY) -> tuple[DataFrame, DataFrame]:
+    """The rows whose number is on other rows too, and the rest.
+
+    Both are joins that only filter, so Spark looks numbers up before it computes the other columns.
+    """
+    block, word, bit = _place(key)
+    bitmap = F.broadcast(repeated_numbers(rows, key))
+    same = (block == F.col("_block")) & (F.getbit(F.get("_words", word), bit) == 1)
+    return rows.join(bitmap, same, "left_semi"), rows.join(bitmap, same, "left_anti")
