@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from workpulse import hr
-from workpulse.operators import drift, drivers, quality, repeats, segments
+from workpulse.operators import aggregates as A
+from workpulse.operators import drift, drivers, quality, repeats, segments, versions
 from workpulse.plans import jobs, layers
+from workpulse.sources import tables
 from workpulse.sources.store import LayerStore
 
 
@@ -73,3 +77,15 @@ def test_pairs_of_categories_are_added_up_before_they_are_shuffled(spark):
     assert not re.search(r"hashpartitioning\(dimension_1#\w+, category_1#\w+, dimension_2#\w+, category_2#\w+, who#", _plan(found))
     got = {(r.category_1, r.category_2): (r.headcount, r.attritions, r.attrition_rate, r.higher_single_rate) for r in found.collect()}
     assert got == {("a", "x"): (2, 2, 0.5, 0.6), ("a", "y"): (1, 0, 0.0, 0.4), (None, "x"): (1, 1, 1.0, 1.0)}
+
+
+def test_known_repeats_spare_the_shuffle_of_employees(spark):
+    rows = spark.createDataFrame([(1, "a", "Yes"), (1, "a", "No"), (1, "b", "No"), (2, "a", "Yes"), (None, "a", "Yes"), (None, "c", None)],
+                                 f"{hr.KEY} int, department string, attrition string")
+    known = repeats.repeated_numbers(rows).localCheckpoint()
+    aggs = [A.rows("n"), A.distinct("people"), A.distinct("left", F.col("attrition") == hr.YES, blank=True)]
+    found = A.summarize(rows, ["department"], aggs, repeated=known)
+    assert not re.search(r"hashpartitioning\(department#\w+, employee_number#", _plan(found))
+    assert {tuple(r) for r in found.collect()} == {("a", 4, 2, 2), ("b", 1, 1, None), ("c", 1, 0, None)}
+    assert [tuple(r) for r in A.summarize(rows.limit(0), [], aggs, repeated=known).collect()] == [
+        tuple(r) for r in A.summarize(rows.limit(0), [], aggs).collect()]
