@@ -89,3 +89,8 @@ def test_known_repeats_spare_the_shuffle_of_employees(spark):
     assert {tuple(r) for r in found.collect()} == {("a", 4, 2, 2), ("b", 1, 1, None), ("c", 1, 0, None)}
     assert [tuple(r) for r in A.summarize(rows.limit(0), [], aggs, repeated=known).collect()] == [
         tuple(r) for r in A.summarize(rows.limit(0), [], aggs).collect()]
+
+
+def test_only_rows_that_can_be_equal_are_compared(spark, small_dir):
+    typed = layers.typed_layer(spark, small_dir)
+    assert re.search(r"Filter .*_words#", _plan(quality.duplicate_surplus(typed)))

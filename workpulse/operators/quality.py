@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from workpulse import hr
 from workpulse.operators.aggregates import row_hashes
+from workpulse.operators.repeats import mark_repeated
 
 PASS, FAIL = "PASS", "FAIL"
 
@@ -130,8 +131,12 @@ def key_surplus(typed: DataFrame) -> DataFrame:
     return keys.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("surplus"))
 
 
-def duplicate_surplus(typed: DataFrame) -> DataFrame:
-    """Rows minus distinct rows over the 35 source fields (NULL equal to NULL): one row."""
+def duplicate_surplus(typed: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Rows minus distinct rows over the 35 source fields (NULL equal to NULL): one row.
+
+    Equal rows have equal employee numbers, so only rows of ``repeated`` numbers or without one are compared.
+    """
+    typed = mark_repeated(typed, "_several", repeated=repeated).where(F.col("_several") | F.col(hr.KEY).isNull())
     versions = typed.groupBy(*row_hashes(hr.FIELDS)).agg(F.count(F.lit(1)).alias("n"))
     return versions.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("surplus"))
 
@@ -153,7 +158,8 @@ def _values(totals: DataFrame, values: Mapping[str, Column]) -> DataFrame:
 
 
 def check_results(typed: DataFrame, gold: DataFrame | None = None, drivers: DataFrame | None = None,
-                  expected: DataFrame | None = None, only: tuple[str, ...] | None = None) -> DataFrame:
+                  expected: DataFrame | None = None, only: tuple[str, ...] | None = None,
+                  repeated: DataFrame | None = None) -> DataFrame:
     """check_name, status, failed_rows_or_delta for the requested checks (all by default).
 
     Each table is reduced to one row of totals (the typed table to three, as
@@ -166,7 +172,7 @@ def check_results(typed: DataFrame, gold: DataFrame | None = None, drivers: Data
         **({"dq_row_count": F.col("rows"), "dq_control_total": F.col("leavers")} if expected is not None else {}),
         **({"dq_layer_parity": F.col("rows")} if gold is not None else {})})]
     sources.append((key_surplus(typed), {"dq_unique_key": F.col("surplus")}))
-    sources.append((duplicate_surplus(typed), {"dq_duplicate_rows": F.col("surplus")}))
+    sources.append((duplicate_surplus(typed, repeated), {"dq_duplicate_rows": F.col("surplus")}))
     if expected is not None:
         sources.append((expected, {"dq_row_count": -F.col("expected_rows"), "dq_control_total": -F.col("expected_leavers")}))
     if gold is not None:

@@ -127,7 +127,8 @@ class Refresh:
 
         def build():
             results = quality.check_results(self.store.read("typed", v), gold,
-                                            self.store.read("attrition_drivers", v), self.expected())
+                                            self.store.read("attrition_drivers", v), self.expected(),
+                                            repeated=self.repeated(gold))
             return quality.quality_report(results)
         return self._stage("quality_report", build)
 
