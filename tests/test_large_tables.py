@@ -94,3 +94,8 @@ def test_known_repeats_spare_the_shuffle_of_employees(spark):
 def test_only_rows_that_can_be_equal_are_compared(spark, small_dir):
     typed = layers.typed_layer(spark, small_dir)
     assert re.search(r"Filter .*_words#", _plan(quality.duplicate_surplus(typed)))
+
+
+def test_employees_with_one_version_are_not_grouped(spark, small_dir):
+    rows = versions.with_delivery(layers.typed_layer(spark, small_dir), tables.extract_files(spark, small_dir))
+    assert "LeftAnti" in _plan(versions.latest_versions(rows))

@@ -121,7 +121,7 @@ def current_employees(spark: SparkSession, landing_dir: str, files: Callable[[],
     def write(batch: DataFrame, batch_id: int) -> None:
         typed = ingest.type_fields(ingest.land(batch.drop("_arrival")))
         incoming = versions.with_delivery(typed, _listed(files(), batch))
-        store.write_batch(versions.latest_versions(incoming), "arrived_employees", stream_id(spark, checkpoint), batch_id)
+        store.write_batch(versions.latest_of_each(incoming), "arrived_employees", stream_id(spark, checkpoint), batch_id)
 
     stream = line_stream(spark, landing_dir, files_per_batch)
     return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint),
