@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from workpulse import hr
 from workpulse.operators import (analyses, controls, drift, drivers, factor_model, features, groups, ingest, measures, quality,
-                                 reports, restatements, spelling, staff, summaries, versions, views)
+                                 repeats, reports, restatements, spelling, staff, summaries, versions, views)
 from workpulse.operators import quarantine as screening
 from workpulse.plans.layers import drivers_table, gold_layer, typed_layer
 from workpulse.plans import publish
@@ -113,8 +113,9 @@ def job_role_summary(spark, source_dir):
 def ranked_summary(spark, source_dir):
     """Drivers, departments and job roles, each list ranked by attrition."""
     gold = gold_layer(spark, source_dir)
-    return analyses.ranked_summary(drivers.attrition_drivers(gold), summaries.department_summary(gold),
-                                   summaries.job_role_summary(gold))
+    repeated = repeats.repeated_numbers(gold)
+    return analyses.ranked_summary(drivers.attrition_drivers(gold, repeated), summaries.department_summary(gold, repeated),
+                                   summaries.job_role_summary(gold, repeated))
 
 
 def executive_kpis(spark, source_dir):
