@@ -45,7 +45,7 @@ def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
     store = layer_store(spark, source_dir)
     version = store.write(ingest.type_fields(bronze_ingest(spark, source_dir)), "typed")
     typed = store.read("typed", version)
-    store.write(summaries.load_summary(typed), "load_summary", version)
+    store.write(summaries.load_summary(typed, repeats.repeated_numbers(typed)), "load_summary", version)
     return typed
 
 
