@@ -134,9 +134,11 @@ def key_surplus(typed: DataFrame) -> DataFrame:
 def duplicate_surplus(typed: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Rows minus distinct rows over the 35 source fields (NULL equal to NULL): one row.
 
-    Equal rows have equal employee numbers, so only rows of ``repeated`` numbers or without one are compared.
+    Equal rows have equal employee numbers, so if the ``repeated`` numbers are known, only their rows and
+    those without a number are compared.
     """
-    typed = mark_repeated(typed, "_several", repeated=repeated).where(F.col("_several") | F.col(hr.KEY).isNull())
+    if repeated is not None:
+        typed = mark_repeated(typed, "_several", repeated=repeated).where(F.col("_several") | F.col(hr.KEY).isNull())
     versions = typed.groupBy(*row_hashes(hr.FIELDS)).agg(F.count(F.lit(1)).alias("n"))
     return versions.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("surplus"))
 
