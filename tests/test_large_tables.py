@@ -93,7 +93,10 @@ def test_known_repeats_spare_the_shuffle_of_employees(spark):
 
 def test_only_rows_that_can_be_equal_are_compared(spark, small_dir):
     typed = layers.typed_layer(spark, small_dir)
-    assert re.search(r"Filter .*_words#", _plan(quality.duplicate_surplus(typed, repeats.repeated_numbers(typed))))
+    known = repeats.repeated_numbers(typed)
+    assert re.search(r"Filter .*_words#", _plan(quality.duplicate_surplus(typed, known)))
+    expected = (quality.key_surplus(typed).first().surplus, quality.duplicate_surplus(typed).first().surplus)
+    assert tuple(quality.both_surpluses(typed, known).first()) == tuple(quality.both_surpluses(typed).first()) == expected
 
 
 def test_employees_with_one_version_are_not_grouped(spark, small_dir):

@@ -8,7 +8,7 @@ are wrong.  Only the required-field and the two Yes/No domain rules treat
 NULL as a violation; elsewhere a NULL comparison passes.
 
 The report adds up the totals of all tables by check; no join is needed, and
-each table is read once (the typed table three times, for its repeated keys and rows).
+each table is read once (the typed table twice, for its repeated keys and rows).
 """
 
 from __future__ import annotations
@@ -143,6 +143,16 @@ def duplicate_surplus(typed: DataFrame, repeated: DataFrame | None = None) -> Da
     return versions.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("surplus"))
 
 
+def both_surpluses(typed: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """:func:`key_surplus` and :func:`duplicate_surplus` from one scan: one row, keys and rows."""
+    if repeated is not None:
+        typed = mark_repeated(typed, "_several", repeated=repeated).where(F.col("_several") | F.col(hr.KEY).isNull())
+    versions = typed.groupBy(hr.KEY, *row_hashes(hr.FIELDS)).agg(F.count(F.lit(1)).alias("n"))
+    keys = versions.groupBy(hr.KEY).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("versions"))
+    return keys.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("keys"),
+                    F.coalesce(F.sum(F.col("n") - F.col("versions")), F.lit(0)).alias("rows"))
+
+
 def gold_totals(gold: DataFrame) -> DataFrame:
     return gold.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -164,8 +174,8 @@ def check_results(typed: DataFrame, gold: DataFrame | None = None, drivers: Data
                   repeated: DataFrame | None = None) -> DataFrame:
     """check_name, status, failed_rows_or_delta for the requested checks (all by default).
 
-    Each table is reduced to one row of totals (the typed table to three, as
-    repeated keys and rows need groupings of their own).  A check that compares two
+    Each table is reduced to one row of totals (the typed table to two, as
+    repeated keys and rows need a grouping of their own).  A check that compares two
     tables adds one total and subtracts the other.
     """
     wanted = only or CHECK_ORDER
@@ -173,8 +183,11 @@ def check_results(typed: DataFrame, gold: DataFrame | None = None, drivers: Data
         **{name: F.col(name) for name in ROW_CHECKS},
         **({"dq_row_count": F.col("rows"), "dq_control_total": F.col("leavers")} if expected is not None else {}),
         **({"dq_layer_parity": F.col("rows")} if gold is not None else {})})]
-    sources.append((key_surplus(typed), {"dq_unique_key": F.col("surplus")}))
-    sources.append((duplicate_surplus(typed, repeated), {"dq_duplicate_rows": F.col("surplus")}))
+    if {"dq_unique_key", "dq_duplicate_rows"} <= set(wanted):
+        sources.append((both_surpluses(typed, repeated), {"dq_unique_key": F.col("keys"), "dq_duplicate_rows": F.col("rows")}))
+    else:
+        sources.append((key_surplus(typed), {"dq_unique_key": F.col("surplus")}))
+        sources.append((duplicate_surplus(typed, repeated), {"dq_duplicate_rows": F.col("surplus")}))
     if expected is not None:
         sources.append((expected, {"dq_row_count": -F.col("expected_rows"), "dq_control_total": -F.col("expected_leavers")}))
     if gold is not None:
