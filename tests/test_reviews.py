@@ -39,6 +39,20 @@ def test_usual_spellings(spark, request, folder):
     assert spelling.changed_spellings(found).isEmpty()
 
 
+def test_rows_are_read_once_to_count_spellings(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("Sales", "Male"), ("Sales", "male"), ("sales", "Male"), (None, "Male")], "department string, gender string")
+    found = spelling.changed_spellings(rows.mapInArrow(seen, rows.schema), ["department", "gender"])
+    assert sorted(tuple(r) for r in found.collect()) == [("department", "sales", "Sales"), ("gender", "male", "Male")]
+    assert read.value == 4
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_dashboards_under_saved_views(spark, request, folder):
     source = request.getfixturevalue(folder)
