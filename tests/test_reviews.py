@@ -73,6 +73,11 @@ def test_dashboards_under_saved_views(spark, request, folder):
     assert [k for k in want if not _close(found[k], want[k])] == []
 
 
+def test_rows_of_an_employee_meet_before_the_views(spark, small_dir):
+    plan = jobs.saved_view_dashboards(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(who#" in plan
+
+
 def test_a_condition_replaces_a_slicer_on_its_column(spark):
     rows = [(1, "Yes", "Yes", 1, "3. Elevated"), (2, "Yes", "No", 4, "1. Low"), (3, "No", "Yes", 2, "1. Low"), (4, "No", "No", 3, "1. Low"),
             (5, "No", "No", 4, "3. Elevated")]
